@@ -8,16 +8,21 @@ warehouse under the shared folder and returns it read back by name.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcast.plans import dashboards
+from cabcast.functions.numbers import safe_add, safe_divide, strict_number
+from cabcast.functions.time import add_hours, trunc_month
+from cabcast.functions.urls import url_host, url_parameter, url_path
+from cabcast.operators import checks, tables
+from cabcast.plans import dashboards, derived, quality, trips, weather
 from cabcast.plans.pipeline import Pipeline
 from cabcast.plans.trips import FCT_TRIP_COLUMNS
-from cabcast.session import shared_dir
-from cabcast.sources import ledger, raw_store
+from cabcast.session import new_run_dir, shared_dir
+from cabcast.sources import incremental, landing, ledger, raw_store, schemas
 from cabcast.sources.store import Warehouse
 
 
@@ -167,8 +172,6 @@ def agg_daily_weather(spark: SparkSession, base: str) -> DataFrame:
 
 def mart_trip_demand_weather(spark: SparkSession, base: str) -> DataFrame:
     """Flagship mart: publish both daily marts, read them by name, join and store."""
-    from cabcast.plans import derived
-
     p = pipeline(spark, base)
     wh = p.warehouse
     wh.write(p.agg_daily_revenue_by_zone, "agg_daily_revenue_by_zone")
@@ -301,3 +304,354 @@ def payment_mix_by_weather(spark: SparkSession, base: str) -> DataFrame:
 
 def wind_chill_vs_demand(spark: SparkSession, base: str) -> DataFrame:
     return dashboards.wind_chill_vs_demand(pipeline(spark, base).mart_trip_demand_weather)
+
+
+# --------------------------------------------------------------------------- data-quality suites
+
+
+def _trip_models(p: Pipeline) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Build and store the trip models the way a run does; staging stays a view."""
+    wh = p.warehouse
+    fct = store_fct_trips(wh, p.fct_trips)
+    dim = wh.write(p.dim_pickup_zones, "dim_pickup_zones")
+    daily = wh.write(trips.agg_daily_revenue_by_zone(fct, dim), "agg_daily_revenue_by_zone")
+    return p.stg_trips, fct, dim, daily
+
+
+def _weather_models(p: Pipeline) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    wh = p.warehouse
+    hourly = wh.write(p.fct_weather_hourly, "fct_weather_hourly")
+    stations = wh.write(p.dim_weather_stations, "dim_weather_stations")
+    daily = wh.write(weather.agg_daily_weather(hourly), "agg_daily_weather")
+    return p.stg_weather, hourly, stations, daily
+
+
+def _derived_models(p: Pipeline, trip_models, weather_models) -> tuple[DataFrame, DataFrame, DataFrame]:
+    wh = p.warehouse
+    _, fct, _, daily_zone = trip_models
+    _, hourly, _, daily_weather = weather_models
+    demand = wh.write(derived.mart_trip_demand_weather(daily_zone, daily_weather), "mart_trip_demand_weather")
+    by_hour = wh.write(derived.mart_hourly_demand_vs_temperature(fct, hourly), "mart_hourly_demand_vs_temperature")
+    detail = wh.write(derived.mart_trip_weather_detail(fct, hourly), "mart_trip_weather_detail")
+    return demand, by_hour, detail
+
+
+def trips_quality_suite(spark: SparkSession, base: str) -> DataFrame:
+    """The trip domain's declared tests on freshly built models; failures per test."""
+    p = pipeline(spark, base)
+    return quality.run_suite(quality.trips_suite(*_trip_models(p)), p.warehouse, "trips_quality")
+
+
+def weather_quality_suite(spark: SparkSession, base: str) -> DataFrame:
+    """The weather domain's declared tests on freshly built models; failures per test."""
+    p = pipeline(spark, base)
+    return quality.run_suite(quality.weather_suite(*_weather_models(p)), p.warehouse, "weather_quality")
+
+
+def derived_quality_suite(spark: SparkSession, base: str) -> DataFrame:
+    """The cross-domain marts' declared tests and the no-missing-day test."""
+    p = pipeline(spark, base)
+    marts = _derived_models(p, _trip_models(p), _weather_models(p))
+    return quality.run_suite(quality.derived_suite(*marts), p.warehouse, "derived_quality")
+
+
+# --------------------------------------------------------------------------- single checks
+
+
+def check_missing_days(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar days without a row in the flagship mart, between its first and last day."""
+    return checks.check_missing_days(pipeline(spark, base).mart_trip_demand_weather, "trip_date")
+
+
+def duplicate_trip_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Staged trip ids found in more than one row."""
+    return checks.check_unique(pipeline(spark, base).stg_trips, "trip_id")
+
+
+def orphan_pickup_zones(spark: SparkSession, base: str) -> DataFrame:
+    """Fact trips whose pickup zone is not in the zone dimension."""
+    p = pipeline(spark, base)
+    return checks.check_relationships(p.fct_trips, "pickup_location_id", p.dim_pickup_zones, "zone_id").select(
+        "trip_id", "pickup_location_id"
+    )
+
+
+def invalid_payment_types(spark: SparkSession, base: str) -> DataFrame:
+    """Payment types outside the accepted codes, with counts."""
+    return checks.check_accepted_values(pipeline(spark, base).fct_trips, "payment_type", quality.PAYMENT_TYPES)
+
+
+def negative_fares(spark: SparkSession, base: str) -> DataFrame:
+    """Fact trips breaking ``fare_amount >= 0``."""
+    return checks.check_expression(pipeline(spark, base).fct_trips, ">= 0", col="fare_amount").select(
+        "trip_id", "fare_amount", "payment_type"
+    )
+
+
+def temperature_out_of_range(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly weather rows outside -30 to 120 degrees Fahrenheit."""
+    lo, hi = quality.TEMPERATURE_RANGE_F
+    return checks.check_accepted_range(pipeline(spark, base).fct_weather_hourly, "temperature_f", lo, hi).select(
+        "station_id", "observation_hour", "temperature_f"
+    )
+
+
+def duplicate_weather_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Station hours with more than one hourly weather row."""
+    return checks.check_unique_combination(pipeline(spark, base).fct_weather_hourly, ["station_id", "observation_hour"])
+
+
+def at_least_one_check(spark: SparkSession, base: str) -> DataFrame:
+    """Pickup zones where no fact trip records a passenger count."""
+    return checks.check_at_least_one(pipeline(spark, base).fct_trips, "passenger_count", by=["pickup_location_id"])
+
+
+def not_constant_check(spark: SparkSession, base: str) -> DataFrame:
+    """Zones whose daily trip count never changes over the period."""
+    daily = pipeline(spark, base).agg_daily_revenue_by_zone
+    return checks.check_not_constant(daily, "trip_count", by=["zone_id"]).withColumnRenamed("n_records", "day_count")
+
+
+def empty_string_check(spark: SparkSession, base: str) -> DataFrame:
+    """Raw weather rows whose station name or sky condition is blank after trimming."""
+    raw = pipeline(spark, base).raw_weather
+    return checks.check_not_empty_string(raw, ["station_name", "sky_condition"], keys=["source_file", "line_number"])
+
+
+def null_share_check(spark: SparkSession, base: str, at_least: float = 0.95) -> DataFrame:
+    """Raw trip files in which too few rows record a passenger count."""
+    raw = pipeline(spark, base).raw_trips
+    return checks.check_not_null_proportion(raw, "passenger_count", at_least, 1.0, by=["source_file"])
+
+
+def forbidden_values_check(spark: SparkSession, base: str) -> DataFrame:
+    """Forbidden rate codes (99, unknown) that occur in staged trips."""
+    return checks.check_not_accepted_values(pipeline(spark, base).stg_trips, "rate_code_id", [99])
+
+
+def relationships_where_check(spark: SparkSession, base: str) -> DataFrame:
+    """Paid trips whose dropoff zone is not a known zone with a real service zone."""
+    p = pipeline(spark, base)
+    return checks.check_relationships_where(
+        p.fct_trips, "dropoff_location_id", p.dim_pickup_zones, "zone_id",
+        from_cond=F.col("payment_type").isin(*quality.PAYMENT_TYPES),
+        to_cond=F.col("service_zone") != "N/A",
+    ).select("trip_id", "dropoff_location_id")
+
+
+def recency_check(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """Vendors whose newest trip is more than a day older than ``as_of``."""
+    p = pipeline(spark, base)
+    t = ledger.last_load_time(p.landed_files) if as_of is None else ledger.as_of_column(as_of)
+    return checks.check_recency(p.fct_trips, "pickup_datetime", t, days=1, by=["vendor_id"])
+
+
+def hourly_sequence_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly weather rows that do not follow the station's previous row by one hour."""
+    hourly = pipeline(spark, base).fct_weather_hourly
+    gaps = checks.check_sequential_values(
+        hourly, "observation_hour", step=lambda prev: add_hours(prev, 1), by=["station_id"],
+        bucket=trunc_month(F.col("observation_hour")), previous_name="previous_hour",
+    )
+    return gaps.select("station_id", "observation_hour", "previous_hour")
+
+
+def file_window_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Raw trip files whose pickup range is empty or overlaps the next file's range."""
+    raw = pipeline(spark, base).raw_trips
+    bounds = raw.where(F.col("tpep_pickup_datetime").isNotNull()).groupBy("source_file").agg(
+        F.min("tpep_pickup_datetime").alias("lower_bound"), F.max("tpep_pickup_datetime").alias("upper_bound")
+    )
+    bad = checks.check_exclusive_ranges(bounds, "lower_bound", "upper_bound", gaps="allowed", key=["source_file"])
+    return bad.select("source_file", "lower_bound", "upper_bound", F.col("_next_lower").alias("next_lower_bound"))
+
+
+def _incremental_fact(p: Pipeline) -> DataFrame:
+    return incremental.incremental_result(p.fct_trips, "_load_timestamp", "pickup_datetime")
+
+
+def equal_rowcount_check(spark: SparkSession, base: str) -> DataFrame:
+    """Daily rows of staged trips against the incremental fact."""
+    p = pipeline(spark, base)
+    a = p.stg_trips.withColumn("trip_date", F.to_date("pickup_datetime"))
+    b = _incremental_fact(p).withColumn("trip_date", F.to_date("pickup_datetime"))
+    return checks.check_equal_rowcount(a, b, ["trip_date"])
+
+
+def fewer_rows_check(spark: SparkSession, base: str) -> DataFrame:
+    """Per day, that the daily zone mart has fewer rows than the trip fact."""
+    p = pipeline(spark, base)
+    a = p.agg_daily_revenue_by_zone.withColumn("trip_date", F.to_date("trip_date"))
+    b = p.fct_trips.withColumn("trip_date", F.to_date("pickup_datetime"))
+    return checks.check_fewer_rows_than(a, b, ["trip_date"])
+
+
+def cardinality_equality_check(spark: SparkSession, base: str) -> DataFrame:
+    """Trip ids whose row count differs between the fact and the trip-weather mart."""
+    p = pipeline(spark, base)
+    diff = checks.check_cardinality_equality(p.fct_trips, "trip_id", p.mart_trip_weather_detail, "trip_id")
+    return diff.select("which_side", F.col("value").alias("trip_id"), "n_records")
+
+
+# --------------------------------------------------------------------------- incremental fact
+
+
+def fct_trips_incremental(spark: SparkSession, base: str, full_refresh: bool = False) -> DataFrame:
+    """Trip fact maintained run by run, one run per load batch, in load order.
+
+    Each run filters on the stored high-water mark and upserts on ``trip_id``,
+    rewriting only the pickup dates it touches.  The stored table lives in a
+    fresh folder of this call, so the result starts from an empty fact.
+    """
+    p = pipeline(spark, base)
+    wh = Warehouse(spark, new_run_dir(spark, "incremental"))
+    fct = p.fct_trips
+    loads = [r[0] for r in fct.select("_load_timestamp").distinct().orderBy("_load_timestamp").collect()]
+    result = None
+    for i, load in enumerate(loads):
+        batch = fct.where(F.col("_load_timestamp") == F.lit(str(load)).cast("timestamp_ntz"))
+        result = incremental.incremental_load(
+            wh, "fct_trips", batch, "pickup_datetime", "trip_id", "pickup_date",
+            F.to_date("pickup_datetime"), full_refresh=full_refresh and i == 0,
+        )
+    return result if result is not None else fct.limit(0)
+
+
+def late_trip_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Late trips the incremental fact skips at or before its high-water mark."""
+    stg = pipeline(spark, base).stg_trips
+    late = incremental.late_rows(stg, "_load_timestamp", "pickup_datetime", "trip_id")
+    return late.select(
+        "trip_id", "vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id",
+        "total_amount", "_load_timestamp", "high_water_mark",
+    )
+
+
+def incremental_equals_full(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct rows found only in the incremental fact or only in a full rebuild."""
+    p = pipeline(spark, base)
+    return checks.check_equality(_incremental_fact(p), p.fct_trips)
+
+
+# --------------------------------------------------------------------------- table utilities
+
+
+def dedupe_weather_readings(spark: SparkSession, base: str) -> DataFrame:
+    """One weather reading per station and hour: the latest report, then the latest load."""
+    stg = pipeline(spark, base).stg_weather
+    order = ["observation_timestamp", "_load_timestamp", *weather.HOURLY_COLUMNS]
+    kept = tables.deduplicate(stg, ["station_id", "observation_hour"], tables.greatest_first(order))
+    return kept.select(
+        "station_id", "observation_hour", "station_name", "temperature_f", "relative_humidity_pct",
+        "wind_speed_mph", "precipitation_in", "sky_conditions", "weather_type",
+    )
+
+
+def dedupe_trips(spark: SparkSession, base: str) -> DataFrame:
+    """One staged trip per trip id: the most recently loaded row."""
+    stg = pipeline(spark, base).stg_trips
+    order = ["_load_timestamp", *[c for c in trips.STG_TRIP_COLUMNS if c != "_load_timestamp"]]
+    return tables.deduplicate(stg, ["trip_id"], tables.greatest_first(order)).select(*trips.STG_TRIP_COLUMNS)
+
+
+# Study period of the hourly coverage report: start included, end excluded.
+STUDY_START = dt.datetime(2025, 9, 1)
+STUDY_END = dt.datetime(2026, 2, 1)
+
+
+def weather_hour_coverage(spark: SparkSession, base: str, start=STUDY_START, end=STUDY_END) -> DataFrame:
+    """Hourly spine over the study period with the number of weather rows per hour."""
+    hourly = pipeline(spark, base).fct_weather_hourly
+    spine = tables.date_spine(spark, "hour", start, end)
+    counts = hourly.groupBy(F.col("observation_hour").alias("date_hour")).agg(F.count(F.lit(1)).alias("n_reports"))
+    return spine.join(counts, "date_hour", "left").select(
+        "date_hour", F.coalesce(F.col("n_reports"), F.lit(0)).cast("bigint").alias("n_reports")
+    )
+
+
+def unpivot_daily_weather(spark: SparkSession, base: str) -> DataFrame:
+    """Daily weather measures as one row per day, station and measure."""
+    daily = pipeline(spark, base).agg_daily_weather
+    return tables.unpivot(daily, ["weather_date", "station_id"], remove=["dominant_sky_condition"], cast_to="double")
+
+
+def column_value_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct sky condition codes, most frequent first, to drive a pivot."""
+    return tables.column_values(pipeline(spark, base).fct_weather_hourly, "sky_conditions")
+
+
+def haversine_enrich(spark: SparkSession, base: str, unit: str = "mi") -> DataFrame:
+    """Distance from each reporting weather station to the application's airport station.
+
+    Station coordinates come from fields 9 and 10 of the landed report lines;
+    the airport's are the station dimension's fixed attributes.
+    """
+    p = pipeline(spark, base)
+    load = p.weather_load
+    stations = (
+        load.parsed.where(F.col("field_count") == schemas.WEATHER_FIELD_COUNT)
+        .select(
+            F.try_element_at("fields", F.lit(1)).alias("station_id"),
+            strict_number(F.try_element_at("fields", F.lit(9))).alias("latitude"),
+            strict_number(F.try_element_at("fields", F.lit(10))).alias("longitude"),
+        )
+        .distinct()
+        .select(
+            "station_id", "latitude", "longitude",
+            F.lit(weather.STATION_ATTRIBUTES["latitude"]).alias("airport_latitude"),
+            F.lit(weather.STATION_ATTRIBUTES["longitude"]).alias("airport_longitude"),
+        )
+    )
+    return tables.haversine_enrich(stations, "latitude", "longitude", "airport_latitude", "airport_longitude", unit)
+
+
+def fare_histogram(spark: SparkSession, base: str, low: float = 0.0, high: float = 100.0, n: int = 20) -> DataFrame:
+    """Trips per equal-width fare bucket, with underflow and overflow buckets."""
+    return tables.width_bucket_histogram(pipeline(spark, base).fct_trips, "fare_amount", low, high, n)
+
+
+FARE_COMPONENTS = [
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+    "congestion_surcharge", "airport_fee", "cbd_congestion_fee",
+]
+
+
+def fare_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Staged trips whose total differs from the sum of its fare components."""
+    stg = pipeline(spark, base).stg_trips
+    comp = safe_add(*FARE_COMPONENTS)
+    diff = F.round(F.coalesce(F.col("total_amount"), F.lit(0.0)) - F.col("component_total"), 2)
+    return (
+        stg.withColumn("component_total", comp)
+        .withColumn("difference", diff)
+        .where(F.col("difference") != 0)
+        .select(
+            "trip_id", "pickup_datetime", "total_amount", "component_total", "difference",
+            safe_divide("tip_amount", "fare_amount").alias("tip_share"),
+        )
+    )
+
+
+def payment_type_pivot_by_zone(spark: SparkSession, base: str) -> DataFrame:
+    """Trips per pickup zone in one count column per payment type 0 to 6."""
+    fct = pipeline(spark, base).fct_trips
+    codes = list(range(7))
+    names = [f"pay_{c}" for c in codes]
+    counts = tables.pivot_aggregates("payment_type", codes, agg="sum", names=names)
+    pivot = fct.groupBy("pickup_location_id").agg(*counts, F.count(F.lit(1)).alias("trips"))
+    return pivot.select("pickup_location_id", *[F.col(n).cast("bigint").alias(n) for n in names], "trips")
+
+
+def traffic_by_url_host(spark: SparkSession, base: str) -> DataFrame:
+    """Pages per URL host."""
+    return tables.traffic_by(landing.pages(spark, base), url_host(F.col("url")), "host")
+
+
+def traffic_by_url_path(spark: SparkSession, base: str) -> DataFrame:
+    """Pages per URL path."""
+    return tables.traffic_by(landing.pages(spark, base), url_path(F.col("url")), "path")
+
+
+def traffic_by_url_parameter(spark: SparkSession, base: str, name: str = "utm_source") -> DataFrame:
+    """Pages per value of one URL query parameter."""
+    return tables.traffic_by(landing.pages(spark, base), url_parameter(F.col("url"), name), "param_value")
