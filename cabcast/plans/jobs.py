@@ -113,7 +113,7 @@ def stg_trips(spark: SparkSession, base: str) -> DataFrame:
 
 def store_fct_trips(wh: Warehouse, fct: DataFrame) -> DataFrame:
     """Overwrite the stored fact in full, partitioned by pickup date."""
-    stored = fct.withColumn("pickup_date", F.to_date("pickup_datetime"))
+    stored = fct.withColumn("pickup_date", F.to_date("pickup_datetime")).repartitionByRange("pickup_date", "trip_id")
     return wh.write(stored, "fct_trips", partition_by=["pickup_date"]).select(*FCT_TRIP_COLUMNS)
 
 
@@ -497,24 +497,34 @@ def cardinality_equality_check(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fct_trips_incremental(spark: SparkSession, base: str, full_refresh: bool = False) -> DataFrame:
-    """Trip fact maintained run by run, one run per load batch, in load order.
+    """Trip fact maintained run by run, one run per load time, in load order.
 
     Each run filters on the stored high-water mark and upserts on ``trip_id``,
-    rewriting only the pickup dates it touches.  The stored table lives in a
-    fresh folder of this call, so the result starts from an empty fact.
+    rewriting only the pickup dates it touches.  A run's batch is the raw
+    rows of the files loaded at that time, read through partition pruning on
+    the file.  The stored table lives in a fresh folder of this call, so the
+    result starts from an empty fact.
     """
     p = pipeline(spark, base)
+    raw = p.raw_trips
     wh = Warehouse(spark, new_run_dir(spark, "incremental"))
-    fct = p.fct_trips
-    loads = [r[0] for r in fct.select("_load_timestamp").distinct().orderBy("_load_timestamp").collect()]
+    loads: dict = {}
+    ledger_rows = (
+        p.landed_files.where(F.col("table_name") == schemas.TRIPS_TABLE)
+        .select("loaded_at", "file_name")
+        .orderBy("loaded_at", "file_name")
+        .collect()
+    )
+    for r in ledger_rows:
+        loads.setdefault(r.loaded_at, []).append(r.file_name)
     result = None
-    for i, load in enumerate(loads):
-        batch = fct.where(F.col("_load_timestamp") == F.lit(str(load)).cast("timestamp_ntz"))
+    for i, names in enumerate(loads.values()):
+        batch = trips.fct_trips(trips.stg_trips(raw.where(F.col("source_file").isin(names))))
         result = incremental.incremental_load(
             wh, "fct_trips", batch, "pickup_datetime", "trip_id", "pickup_date",
             F.to_date("pickup_datetime"), full_refresh=full_refresh and i == 0,
         )
-    return result if result is not None else fct.limit(0)
+    return result if result is not None else p.fct_trips.limit(0)
 
 
 def late_trip_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -655,3 +665,21 @@ def traffic_by_url_path(spark: SparkSession, base: str) -> DataFrame:
 def traffic_by_url_parameter(spark: SparkSession, base: str, name: str = "utm_source") -> DataFrame:
     """Pages per value of one URL query parameter."""
     return tables.traffic_by(landing.pages(spark, base), url_parameter(F.col("url"), name), "param_value")
+
+
+# --------------------------------------------------------------------------- scheduled run
+
+
+def scheduled_refresh_run(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """Gate on recent loads of both sources, then build all models into a fresh warehouse.
+
+    Without ``as_of`` the run's clock is the latest load time in the ledger.
+    """
+    from cabcast.plans import refresh
+
+    p = pipeline(spark, base)
+    t = p.landed_files.agg(F.max("loaded_at").cast("string")).first()[0] if as_of is None else as_of
+    run_wh = Warehouse(spark, new_run_dir(spark, "scheduled"))
+    return refresh.scheduled_refresh_run(
+        spark, run_wh, _history(p), p.raw_trips, p.raw_weather, p.taxi_zones, t
+    )

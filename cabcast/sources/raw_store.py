@@ -64,16 +64,49 @@ def _load_new_files(
     if not new:
         return
     names = [r.file_name for r in new]
-    rows = build(names).select(*[f.name for f in stored.fields])
+    store_rows(wh, name, build(names).select(*[f.name for f in stored.fields]))
+    record_loaded(wh, name, wh.spark.createDataFrame([(r.file_name, r.loaded_at) for r in new], _LEDGER))
+
+
+def store_rows(wh: Warehouse, name: str, rows: DataFrame) -> None:
+    """Overwrite the partitions of the files present in ``rows``; others stay."""
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")
         .parquet(wh.path(name))
     )
-    wh.spark.createDataFrame([(r.file_name, r.loaded_at) for r in new], _LEDGER).write.mode(
-        "append"
-    ).parquet(wh.path(ledger_name))
+
+
+def record_loaded(wh: Warehouse, name: str, files: DataFrame) -> None:
+    """Add ``file_name, loaded_at`` rows to the table's load ledger."""
+    files.select("file_name", "loaded_at").write.mode("append").parquet(wh.path(f"{name}__loaded_files"))
+
+
+def trip_stored_rows(checked: DataFrame) -> DataFrame:
+    """Bound trip rows in the stored layout of the raw trips table."""
+    return checked.select(*[f.name for f in _TRIP_STORED.fields])
+
+
+def weather_stored_rows(load) -> DataFrame:
+    """Parsed weather lines in the stored layout of the raw weather table."""
+    good = load.rows.select(
+        *[F.col(f.name) for f in schemas.RAW_WEATHER.fields],
+        F.lit(schemas.WEATHER_FIELD_COUNT).cast("bigint").alias("field_count"),
+        F.lit(None).cast("string").alias("line"),
+    )
+    bad = load.rejected.select(
+        *[
+            F.lit(None).cast(f.dataType).alias(f.name)
+            for f in schemas.RAW_WEATHER.fields
+            if f.name not in ("source_file", "line_number")
+        ],
+        "source_file",
+        "line_number",
+        "field_count",
+        "line",
+    )
+    return good.unionByName(bad).select(*[f.name for f in _WEATHER_STORED.fields])
 
 
 def load_trips(wh: Warehouse, trip_records: DataFrame, files: DataFrame) -> None:
@@ -91,23 +124,7 @@ def load_weather(wh: Warehouse, weather_lines: DataFrame, files: DataFrame) -> N
 
     def build(names: list[str]) -> DataFrame:
         load = parse_weather_lines(weather_lines.where(F.col("source_file").isin(names)), files)
-        good = load.rows.select(
-            *[F.col(f.name) for f in schemas.RAW_WEATHER.fields],
-            F.lit(schemas.WEATHER_FIELD_COUNT).cast("bigint").alias("field_count"),
-            F.lit(None).cast("string").alias("line"),
-        )
-        bad = load.rejected.select(
-            *[
-                F.lit(None).cast(f.dataType).alias(f.name)
-                for f in schemas.RAW_WEATHER.fields
-                if f.name not in ("source_file", "line_number")
-            ],
-            "source_file",
-            "line_number",
-            "field_count",
-            "line",
-        )
-        return good.unionByName(bad)
+        return weather_stored_rows(load)
 
     _load_new_files(wh, WEATHER, schemas.WEATHER_TABLE, files, build, _WEATHER_STORED)
 
