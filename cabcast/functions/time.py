@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01").cast("date")
 
 
 def _col(c) -> Column:
@@ -40,7 +39,7 @@ def trunc_month(ts) -> Column:
 def epoch_minutes(ts) -> Column:
     """Whole minutes from 1970-01-01 00:00 to the value truncated to the minute."""
     c = _col(ts)
-    days = F.datediff(F.to_date(c), _EPOCH).cast("bigint")
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint")
     return days * 1440 + F.hour(c) * 60 + F.minute(c)
 
 

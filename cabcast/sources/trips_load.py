@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from cabcast.sources import schemas
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _store_value(src: Column, src_type: T.DataType, name: str, target: T.DataType) -> Column:
@@ -35,7 +34,7 @@ def _store_value(src: Column, src_type: T.DataType, name: str, target: T.DataTyp
             return src
         if isinstance(src_type, (T.LongType, T.IntegerType)):
             seconds = (src.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
-            return _EPOCH_NTZ + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+            return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
         return src.try_cast("timestamp_ntz")
     if isinstance(target, T.StringType):
         text = src.cast("string")
