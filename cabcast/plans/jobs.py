@@ -26,10 +26,14 @@ from cabcast.sources import incremental, landing, ledger, raw_store, schemas
 from cabcast.sources.store import Warehouse
 
 
+# Version of the stored table layout; a new layout gets new folders.
+WAREHOUSE_LAYOUT = "v2"
+
+
 def warehouse_for(spark: SparkSession, base: str) -> Warehouse:
     """The warehouse that holds the stored tables built from one landing folder."""
     key = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:16]
-    return Warehouse(spark, f"{shared_dir(spark)}/cabcast/warehouse/{key}")
+    return Warehouse(spark, f"{shared_dir(spark)}/cabcast/warehouse-{WAREHOUSE_LAYOUT}/{key}")
 
 
 # --------------------------------------------------------------------------- loading

@@ -28,9 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
             )
         import tempfile
 
-        path = tempfile.mkdtemp(prefix="cabcast-")
-        spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set(_SHARED_CONF, path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cabcast-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
