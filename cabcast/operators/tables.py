@@ -154,6 +154,27 @@ def union_relations(
     return out
 
 
+def union_by_pattern(
+    spark: SparkSession,
+    table_pattern: str,
+    database: str | None = None,
+    exclude: list[str] | None = None,
+    source_column: str = "_dbt_source_relation",
+) -> DataFrame:
+    """Union every catalog table whose name matches ``table_pattern`` (``%`` and ``_``
+    wildcards, case-insensitive), by column name, tagging each row with its table."""
+    regex = "^" + re.escape(table_pattern.lower()).replace("%", ".*").replace("_", ".") + "$"
+    skip = {e.lower() for e in exclude or []}
+    names = sorted(
+        t.name for t in spark.catalog.listTables(database)
+        if re.match(regex, t.name.lower()) and t.name.lower() not in skip
+    )
+    if not names:
+        raise ValueError(f"no table matches {table_pattern!r}")
+    qualified = {n: spark.table(f"{database}.{n}" if database else n) for n in names}
+    return union_relations(qualified, source_column=source_column)
+
+
 def select_star(df: DataFrame, exclude: list[str] | None = None, prefix: str = "", suffix: str = "") -> DataFrame:
     """Every column except ``exclude`` (ignoring case), optionally renamed."""
     ex = {c.lower() for c in exclude or []}

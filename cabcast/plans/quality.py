@@ -23,10 +23,21 @@ TEMPERATURE_RANGE_F = (-30, 120)
 
 @dataclass
 class Check:
-    """A named data test and its violations (rows or offending values)."""
+    """A named data test and its violations (rows or offending values).
+
+    The check fails when the failure count exceeds ``error_after`` and warns
+    when it exceeds ``warn_after`` (both default to 0: any failure fails).
+    """
 
     name: str
     violations: DataFrame
+    warn_after: int | None = None
+    error_after: int = 0
+
+    def where(self, condition) -> "Check":
+        """The same check on a pre-filtered set of violations."""
+        cond = F.expr(condition) if isinstance(condition, str) else condition
+        return Check(self.name, self.violations.where(cond), self.warn_after, self.error_after)
 
 
 def trips_suite(stg: DataFrame, fct: DataFrame, dim: DataFrame, daily: DataFrame) -> list[Check]:
@@ -101,21 +112,27 @@ def derived_suite(demand: DataFrame, hourly: DataFrame, detail: DataFrame) -> li
 
 def failure_counts(suite: list[Check]) -> DataFrame:
     """``check_name, failures, status`` for every check, in one job."""
-    parts = [
-        c.violations.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(c.name).alias("check_name"), "failures")
-        for c in suite
-    ]
+    parts = []
+    for c in suite:
+        n = F.count(F.lit(1))
+        status = F.when(n > c.error_after, "fail")
+        if c.warn_after is not None:
+            status = status.when(n > c.warn_after, "warn")
+        parts.append(
+            c.violations.agg(n.alias("failures"), status.otherwise("pass").alias("status")).select(
+                F.lit(c.name).alias("check_name"), "failures", "status"
+            )
+        )
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    status = F.when(F.col("failures") == 0, "pass").otherwise("fail")
-    return report.select("check_name", F.col("failures").cast("bigint"), status.alias("status"))
+    return report.select("check_name", F.col("failures").cast("bigint"), "status")
 
 
 def run_suite(suite: list[Check], wh: Warehouse, name: str) -> DataFrame:
     """Store the report and the offending rows of each failing check; return the report."""
     report = wh.write(failure_counts(suite), f"{name}__report")
-    failing = {r.check_name for r in report.where(F.col("status") == "fail").select("check_name").collect()}
+    failing = {r.check_name for r in report.where(F.col("status") != "pass").select("check_name").collect()}
     for c in suite:
         if c.name in failing:
             table = c.name.replace(":", "__").replace(".", "__").replace("+", "_")

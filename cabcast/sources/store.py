@@ -43,6 +43,11 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
+    def publish_view(self, df: DataFrame, name: str) -> DataFrame:
+        """Publish a model without storing it: a temporary view over its plan."""
+        df.createOrReplaceTempView(name)
+        return self.spark.table(name)
+
     def read_published(self, name: str, columns: list[str] | None = None) -> DataFrame:
         """Read another domain's mart by name, keeping only the columns relied on."""
         df = self.read(name)

@@ -89,3 +89,24 @@ def test_table_utilities(spark):
     d = spark.createDataFrame([(1, 1, "x"), (1, 2, "y"), (None, 3, "z"), (None, 1, "w")], "k int, v int, s string")
     kept = {(r.k, r.v) for r in tables.deduplicate(d, ["k"], tables.greatest_first(["v"])).collect()}
     assert kept == {(1, 2), (None, 3)}
+
+
+def test_report_thresholds_and_prefilter(spark):
+    from cabcast.plans.quality import Check, failure_counts
+
+    df = spark.createDataFrame([(1,), (2,), (3,)], "v int")
+    suite = [
+        Check("strict", df),
+        Check("lenient", df, warn_after=1, error_after=5),
+        Check("filtered", df).where("v > 5"),
+    ]
+    got = {r.check_name: (r.failures, r.status) for r in failure_counts(suite).collect()}
+    assert got == {"strict": (3, "fail"), "lenient": (3, "warn"), "filtered": (0, "pass")}
+
+
+def test_union_by_pattern(spark):
+    spark.createDataFrame([(1, "a")], "id int, e string").createOrReplaceTempView("events_shard_1")
+    spark.createDataFrame([(2, "b")], "id int, e string").createOrReplaceTempView("events_shard_2")
+    spark.createDataFrame([(3, "c")], "id int, e string").createOrReplaceTempView("other_events")
+    u = tables.union_by_pattern(spark, "events_shard_%")
+    assert sorted((r.id, r._dbt_source_relation) for r in u.collect()) == [(1, "events_shard_1"), (2, "events_shard_2")]
