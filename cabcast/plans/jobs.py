@@ -552,9 +552,7 @@ def incremental_equals_full(spark: SparkSession, base: str) -> DataFrame:
 
 def dedupe_weather_readings(spark: SparkSession, base: str) -> DataFrame:
     """One weather reading per station and hour: the latest report, then the latest load."""
-    stg = pipeline(spark, base).stg_weather
-    order = ["observation_timestamp", "_load_timestamp", *weather.HOURLY_COLUMNS]
-    kept = tables.deduplicate(stg, ["station_id", "observation_hour"], tables.greatest_first(order))
+    kept = weather.fct_weather_hourly(pipeline(spark, base).stg_weather, latest_per_hour=True)
     return kept.select(
         "station_id", "observation_hour", "station_name", "temperature_f", "relative_humidity_pct",
         "wind_speed_mph", "precipitation_in", "sky_conditions", "weather_type",

@@ -68,9 +68,20 @@ def stg_weather(raw: DataFrame, station_id: str = DEFAULT_STATION, mm_per_inch:
     )
 
 
-def fct_weather_hourly(stg: DataFrame) -> DataFrame:
-    """One row per staged report; no deduplication of repeated hours."""
-    return stg.select(*HOURLY_COLUMNS)
+def latest_reading_per_hour(stg: DataFrame) -> DataFrame:
+    """One staged report per (station, hour): the latest report, then the latest load,
+    then the greatest values; NULLs group together and sort lowest."""
+    from cabcast.operators.tables import deduplicate, greatest_first
+
+    order = ["observation_timestamp", "_load_timestamp", *HOURLY_COLUMNS]
+    return deduplicate(stg, ["station_id", "observation_hour"], greatest_first(order))
+
+
+def fct_weather_hourly(stg: DataFrame, latest_per_hour: bool = False) -> DataFrame:
+    """One row per staged report; repeated hours stay unless ``latest_per_hour``
+    keeps only the latest reading of each station hour."""
+    rows = latest_reading_per_hour(stg) if latest_per_hour else stg
+    return rows.select(*HOURLY_COLUMNS)
 
 
 def dim_weather_stations(stg: DataFrame) -> DataFrame:
