@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 
 from cabcast.functions.numbers import haversine
 
+# Name of the column that tags each unioned row with the relation it came from.
+SOURCE_RELATION_COLUMN = "_dbt_source_relation"
+
 
 def deduplicate(df: DataFrame, partition_by: list[str], order_by: list[Column]) -> DataFrame:
     """First row of each key under ``order_by``; NULL keys form one group.
@@ -121,7 +124,7 @@ def unpivot(
 
 def union_relations(
     named: dict[str, DataFrame],
-    source_column: str = "_dbt_source_relation",
+    source_column: str = SOURCE_RELATION_COLUMN,
     include: list[str] | None = None,
     exclude: list[str] | None = None,
 ) -> DataFrame:
@@ -159,7 +162,7 @@ def union_by_pattern(
     table_pattern: str,
     database: str | None = None,
     exclude: list[str] | None = None,
-    source_column: str = "_dbt_source_relation",
+    source_column: str = SOURCE_RELATION_COLUMN,
 ) -> DataFrame:
     """Union every catalog table whose name matches ``table_pattern`` (``%`` and ``_``
     wildcards, case-insensitive), by column name, tagging each row with its table."""

@@ -201,7 +201,7 @@ def mart_trip_weather_detail(spark: SparkSession, base: str) -> DataFrame:
 
 
 def flagship(spark: SparkSession, base: str) -> DataFrame:
-    """The flagship mart as one lazy plan, nothing written."""
+    """The flagship mart as one lazy plan over the stored raw tables; no mart is written."""
     return pipeline(spark, base).mart_trip_demand_weather
 
 
