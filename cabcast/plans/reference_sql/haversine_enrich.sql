@@ -1,4 +1,4 @@
-SELECT station_id, latitude, longitude, 40.7769 AS airport_latitude, -73.874 AS airport_longitude,
+SELECT station_id, latitude, longitude, CAST(40.7769 AS DOUBLE) AS airport_latitude, CAST(-73.874 AS DOUBLE) AS airport_longitude,
   2 * 3961.0 * asin(sqrt(pow(sin((radians(40.7769) - radians(latitude)) / 2), 2)
     + cos(radians(latitude)) * cos(radians(40.7769)) * pow(sin((radians(-73.874) - radians(longitude)) / 2), 2))) AS distance_mi
 FROM (SELECT DISTINCT fields[1] AS station_id,

@@ -9,7 +9,7 @@ load_history AS (
              WHEN coalesce(c.rows_loaded, 0) = 0 THEN 'Load failed'
              ELSE 'Partially loaded' END AS status,
         CAST(f.file_last_modified AS TIMESTAMP) AS file_last_modified, CAST(f.loaded_at AS TIMESTAMP) AS loaded_at,
-        coalesce(c.rows_loaded, 0) AS rows_loaded, coalesce(c.rows_rejected, 0) AS rows_rejected
+        CAST(coalesce(c.rows_loaded, 0) AS BIGINT) AS rows_loaded, CAST(coalesce(c.rows_rejected, 0) AS BIGINT) AS rows_rejected
     FROM landed_files f LEFT JOIN file_counts c ON c.source_file = f.file_name
 ),
 clock AS (SELECT CAST(max(loaded_at) AS TIMESTAMP) AS as_of FROM landed_files)

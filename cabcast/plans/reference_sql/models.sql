@@ -217,7 +217,7 @@ mart_trip_weather_detail AS (
     LEFT JOIN fct_weather_hourly w ON w.observation_hour = date_trunc('hour', f.pickup_datetime)
 ),
 daily_demand_weather AS (
-    SELECT trip_date, sum(trip_count) AS total_trips, sum(total_revenue) AS total_revenue,
+    SELECT trip_date, CAST(sum(trip_count) AS BIGINT) AS total_trips, sum(total_revenue) AS total_revenue,
            avg(avg_temp_f) AS avg_temp_f, sum(total_precip_in) AS total_precip_in,
            max(total_precip_in) AS daily_precip_in, max(weather_category) AS weather_category
     FROM mart_trip_demand_weather GROUP BY 1
