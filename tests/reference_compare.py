@@ -66,3 +66,18 @@ def rows_of_duck(con, sql: str) -> Rows:
 def diff(spark_rows, duck_rows, limit: int = 3) -> str:
     a, b = set(spark_rows), set(duck_rows)
     return f"spark={len(spark_rows)} duck={len(duck_rows)} only_spark={list(a - b)[:limit]} only_duck={list(b - a)[:limit]}"
+
+
+# Spark type names and the DuckDB names of the same types.
+TYPE_NAMES = {
+    "bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP",
+    "date": "DATE", "int": "INTEGER", "boolean": "BOOLEAN",
+}
+
+
+def spark_types(df) -> list[tuple[str, str]]:
+    return [(f.name, TYPE_NAMES.get(f.dataType.simpleString(), f.dataType.simpleString())) for f in df.schema.fields]
+
+
+def duck_types(con, sql: str) -> list[tuple[str, str]]:
+    return [(r[0], r[1]) for r in con.execute(f"DESCRIBE {sql}").fetchall()]
