@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcast.llm.shared import as_rows, checkpointed
+from cabcast.llm.shared import as_rows, checkpointed, stored
 
 #: Frequent function words by language code.
 COMMON_WORDS = {
@@ -173,6 +173,9 @@ def quality_report(docs: DataFrame, common: Mapping[str, Sequence[str]] = COMMON
 
 
 def good_documents(docs: DataFrame, common: Mapping[str, Sequence[str]] = COMMON_WORDS) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with their columns as they are."""
-    references = _references(_measured(as_rows(docs.select("text", "lang")), common), common)
-    return _judged(_fully_measured(as_rows(docs), common), checkpointed(references)).where("kept").select("row.*")
+    """The rows of ``docs`` that the rules keep, with their columns as they are.
+
+    They are written once with their measures, so that texts are read once here too.
+    """
+    measured = stored(_fully_measured(as_rows(docs), common), "quality")
+    return _judged(measured, _references(measured, common)).where("kept").select("row.*")
