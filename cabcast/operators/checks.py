@@ -187,7 +187,10 @@ def check_sequential_values(
         edges = rows.groupBy(*by, "_bucket").agg(F.max(col).alias("_bucket_max"))
         wb = Window.partitionBy(*by).orderBy("_bucket")
         edges = edges.withColumn("_prev_bucket_max", F.lag("_bucket_max").over(wb)).drop("_bucket_max")
-        with_prev = with_prev.join(edges, [*by, "_bucket"], "left").select(
+        # Null group values are a group too.
+        edges = edges.select(*[F.col(c).alias(f"_edge_{c}") for c in [*by, "_bucket"]], "_prev_bucket_max")
+        same_group = [F.col(c).eqNullSafe(F.col(f"_edge_{c}")) for c in [*by, "_bucket"]]
+        with_prev = with_prev.join(edges, same_group, "left").select(
             *[c for c in rows.columns if c != "_bucket"],
             F.coalesce(F.col("_lag"), F.col("_prev_bucket_max")).alias(prev_name),
         )

@@ -56,13 +56,6 @@ def generate_series(spark: SparkSession, n: int) -> DataFrame:
     return spark.range(1, n + 1).select(F.col("id").alias("generated_number"))
 
 
-def slugify(text: str) -> str:
-    """Lower-case identifier: non-word characters become ``_``, a leading digit gets ``_``."""
-    s = re.sub(r"[ -]+", "_", str(text).lower())
-    s = re.sub(r"[^a-z0-9_]+", "", s)
-    return f"_{s}" if re.match(r"^\d", s) else s
-
-
 def pivot_values(
     df: DataFrame,
     by: list[str],
@@ -99,7 +92,7 @@ def pivot_aggregates(
     fn = getattr(F, agg)
     out = []
     for i, v in enumerate(values):
-        name = names[i] if names else f"{prefix}{slugify(v)}{suffix}"
+        name = names[i] if names else f"{prefix}{v}{suffix}"
         out.append(fn(F.when(F.col(col) == F.lit(v), F.lit(then_value)).otherwise(F.lit(else_value))).alias(name))
     return out
 

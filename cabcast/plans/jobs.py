@@ -27,7 +27,7 @@ from cabcast.sources.store import Warehouse
 
 
 # Version of the stored table layout; a new layout gets new folders.
-WAREHOUSE_LAYOUT = "v2"
+WAREHOUSE_LAYOUT = "v3"
 
 
 def warehouse_for(spark: SparkSession, base: str) -> Warehouse:
@@ -500,6 +500,12 @@ def cardinality_equality_check(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------- incremental fact
 
 
+def _apply_batch(wh: Warehouse, batch: DataFrame, full_refresh: bool = False) -> DataFrame:
+    return incremental.incremental_load(
+        wh, "fct_trips", batch, "pickup_datetime", "trip_id", "pickup_date", F.to_date("pickup_datetime"), full_refresh=full_refresh
+    )
+
+
 def fct_trips_incremental(spark: SparkSession, base: str, full_refresh: bool = False) -> DataFrame:
     """Trip fact maintained run by run, one run per load time, in load order.
 
@@ -507,11 +513,14 @@ def fct_trips_incremental(spark: SparkSession, base: str, full_refresh: bool = F
     rewriting only the pickup dates it touches.  A run's batch is the raw
     rows of the files loaded at that time, read through partition pruning on
     the file.  The stored table lives in a fresh folder of this call, so the
-    result starts from an empty fact.
+    result starts from an empty fact.  A full refresh builds it from all raw
+    rows in one run.
     """
     p = pipeline(spark, base)
     raw = p.raw_trips
     wh = Warehouse(spark, new_run_dir(spark, "incremental"))
+    if full_refresh:
+        return _apply_batch(wh, trips.fct_trips(p.stg_trips), full_refresh=True)
     loads: dict = {}
     ledger_rows = (
         p.landed_files.where(F.col("table_name") == schemas.TRIPS_TABLE)
@@ -522,12 +531,8 @@ def fct_trips_incremental(spark: SparkSession, base: str, full_refresh: bool = F
     for r in ledger_rows:
         loads.setdefault(r.loaded_at, []).append(r.file_name)
     result = None
-    for i, names in enumerate(loads.values()):
-        batch = trips.fct_trips(trips.stg_trips(raw.where(F.col("source_file").isin(names))))
-        result = incremental.incremental_load(
-            wh, "fct_trips", batch, "pickup_datetime", "trip_id", "pickup_date",
-            F.to_date("pickup_datetime"), full_refresh=full_refresh and i == 0,
-        )
+    for names in loads.values():
+        result = _apply_batch(wh, trips.fct_trips(trips.stg_trips(raw.where(F.col("source_file").isin(names)))))
     return result if result is not None else p.fct_trips.limit(0)
 
 

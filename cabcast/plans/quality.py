@@ -8,9 +8,10 @@ tables, the way a test run stores its failures.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.operators import checks
@@ -34,10 +35,10 @@ class Check:
     warn_after: int | None = None
     error_after: int = 0
 
-    def where(self, condition) -> "Check":
-        """The same check on a pre-filtered set of violations."""
-        cond = F.expr(condition) if isinstance(condition, str) else condition
-        return Check(self.name, self.violations.where(cond), self.warn_after, self.error_after)
+    @classmethod
+    def on(cls, name: str, df: DataFrame, rule: Callable[[DataFrame], DataFrame], where: Column | str | None = None, **limits) -> "Check":
+        """A check of the rows of ``df`` that meet a condition; ``rule`` gives the violations among them."""
+        return cls(name, rule(df if where is None else df.where(where)), **limits)
 
 
 def trips_suite(stg: DataFrame, fct: DataFrame, dim: DataFrame, daily: DataFrame) -> list[Check]:
@@ -134,7 +135,9 @@ def run_suite(suite: list[Check], wh: Warehouse, name: str) -> DataFrame:
     report = wh.write(failure_counts(suite), f"{name}__report")
     failing = {r.check_name for r in report.where(F.col("status") != "pass").select("check_name").collect()}
     for c in suite:
+        table = f"{name}__failures/" + c.name.replace(":", "__").replace(".", "__").replace("+", "_")
         if c.name in failing:
-            table = c.name.replace(":", "__").replace(".", "__").replace("+", "_")
-            wh.write(c.violations, f"{name}__failures/{table}")
+            wh.write(c.violations, table)
+        elif wh.exists(table):  # of an earlier run: the check passes now
+            wh.write(c.violations.limit(0), table)
     return report

@@ -1,9 +1,10 @@
 """Append-only raw tables with their quarantine, loaded once per landed file.
 
-Each raw table is stored partitioned by ``source_file``.  A load looks up the
-landed files not yet in the table's small load ledger, binds only their rows,
-and overwrites exactly those files' partitions (dynamic partition overwrite)
-before recording them in the ledger.  A load retried after a failure rewrites
+Each raw table is stored partitioned by ``source_file``.  A load counts the
+landed rows of each file and compares them with the table's small load ledger.
+It binds only rows of files that are new, have grown or landed again, listed
+as landed or not, and overwrites exactly those files' partitions (dynamic
+partition overwrite) before recording them in the ledger.  A load retried after a failure rewrites
 the same partitions, so no file is ever stored twice.  Loaded and rejected
 rows of a file are written by the same job.
 """
@@ -43,7 +44,12 @@ _WEATHER_STORED = T.StructType(
 )
 
 _LEDGER = T.StructType(
-    [T.StructField("file_name", T.StringType()), T.StructField("loaded_at", T.TimestampNTZType())]
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+        T.StructField("rows_landed", T.LongType()),
+        T.StructField("recorded_at", T.TimestampType()),
+    ]
 )
 
 
@@ -51,27 +57,48 @@ def _load_new_files(
     wh: Warehouse,
     name: str,
     table_name: str,
+    landed: DataFrame,
+    file_column: str,
     files: DataFrame,
-    build: Callable[[list[str]], DataFrame],
+    build: Callable[[DataFrame], DataFrame],
     stored: T.StructType,
 ) -> None:
+    """Load the rows of ``landed`` whose file the ledger lacks or knows with another row count or time."""
     ledger_name = f"{name}__loaded_files"
-    pending = files.where(F.col("table_name") == table_name).select("file_name", "loaded_at")
+    listed = files.where(F.col("table_name") == table_name).groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
+    counted = landed.groupBy(F.col(file_column).alias("file_name")).agg(F.count("*").alias("rows_landed"))
+    pending = counted.join(listed, "file_name", "left").select("file_name", "loaded_at", "rows_landed")
     if wh.exists(ledger_name):
-        pending = pending.join(wh.read(ledger_name, _LEDGER), "file_name", "left_anti")
-    # Only the names of newly landed files reach the driver.
-    new = pending.collect()
-    if not new:
+        last = (
+            wh.read(ledger_name, _LEDGER)
+            .groupBy("file_name")
+            .agg(F.max_by(F.struct("loaded_at", "rows_landed"), "recorded_at").alias("last"))
+            .select(F.col("file_name").alias("known"), "last.*")
+        )
+        same = (
+            (pending.file_name == last.known)
+            & pending.loaded_at.eqNullSafe(last.loaded_at)
+            & (pending.rows_landed == last.rows_landed)
+        )
+        pending = pending.join(last, same, "left_anti")
+    # One row a file, fixed before the load so that the ledger records what was loaded.
+    pending = pending.checkpoint()
+    if pending.isEmpty():
         return
-    names = [r.file_name for r in new]
-    store_rows(wh, name, build(names).select(*[f.name for f in stored.fields]))
-    record_loaded(wh, name, wh.spark.createDataFrame([(r.file_name, r.loaded_at) for r in new], _LEDGER))
+    new = landed.join(pending.select(F.col("file_name").alias("_new_file")), F.col(file_column) == F.col("_new_file"), "left_semi")
+    store_rows(wh, name, build(new).select(*[f.name for f in stored.fields]))
+    record_loaded(wh, name, pending)
 
 
 def store_rows(wh: Warehouse, name: str, rows: DataFrame) -> None:
-    """Overwrite the partitions of the files present in ``rows``; others stay."""
+    """Overwrite the partitions of the files present in ``rows``; others stay.
+
+    Rows are gathered by file first, so that few tasks write to a partition;
+    Spark splits large files again.
+    """
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", F.col("source_file"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")
         .parquet(wh.path(name))
@@ -79,8 +106,8 @@ def store_rows(wh: Warehouse, name: str, rows: DataFrame) -> None:
 
 
 def record_loaded(wh: Warehouse, name: str, files: DataFrame) -> None:
-    """Add ``file_name, loaded_at`` rows to the table's load ledger."""
-    files.select("file_name", "loaded_at").write.mode("append").parquet(wh.path(f"{name}__loaded_files"))
+    """Add ``file_name, loaded_at, rows_landed`` rows to the table's load ledger."""
+    files.select("file_name", "loaded_at", "rows_landed", F.current_timestamp().alias("recorded_at")).write.mode("append").parquet(wh.path(f"{name}__loaded_files"))
 
 
 def trip_stored_rows(checked: DataFrame) -> DataFrame:
@@ -112,21 +139,19 @@ def weather_stored_rows(load) -> DataFrame:
 def load_trips(wh: Warehouse, trip_records: DataFrame, files: DataFrame) -> None:
     """Load the rows of newly landed trip files into the raw trips table."""
 
-    def build(names: list[str]) -> DataFrame:
-        landed = trip_records.where(F.col("_source_file").isin(names))
+    def build(landed: DataFrame) -> DataFrame:
         return bind_trip_rows(landed, files).checked
 
-    _load_new_files(wh, TRIPS, schemas.TRIPS_TABLE, files, build, _TRIP_STORED)
+    _load_new_files(wh, TRIPS, schemas.TRIPS_TABLE, trip_records, "_source_file", files, build, _TRIP_STORED)
 
 
 def load_weather(wh: Warehouse, weather_lines: DataFrame, files: DataFrame) -> None:
     """Load the lines of newly landed weather files into the raw weather table."""
 
-    def build(names: list[str]) -> DataFrame:
-        load = parse_weather_lines(weather_lines.where(F.col("source_file").isin(names)), files)
-        return weather_stored_rows(load)
+    def build(landed: DataFrame) -> DataFrame:
+        return weather_stored_rows(parse_weather_lines(landed, files))
 
-    _load_new_files(wh, WEATHER, schemas.WEATHER_TABLE, files, build, _WEATHER_STORED)
+    _load_new_files(wh, WEATHER, schemas.WEATHER_TABLE, weather_lines, "source_file", files, build, _WEATHER_STORED)
 
 
 def _stored(wh: Warehouse, name: str, schema: T.StructType) -> DataFrame:

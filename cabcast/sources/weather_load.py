@@ -18,7 +18,8 @@ from cabcast.sources import schemas
 # One field, preceded by its separator: a double-quoted run (quotes doubled
 # inside) that ends at a separator or the end of the line, or any text without
 # a separator.  The line is prefixed with a separator before matching.
-FIELD_PATTERN = r'\|("(?:[^"]|"")*"(?=\||$)|[^|]*)'
+# Possessive repeats keep long quoted text from using up the matcher's stack.
+FIELD_PATTERN = r'\|("[^"]*+(?:""[^"]*+)*+"(?=\||$)|[^|]*)'
 
 
 def split_fields(line: Column) -> Column:

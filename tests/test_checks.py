@@ -98,7 +98,7 @@ def test_report_thresholds_and_prefilter(spark):
     suite = [
         Check("strict", df),
         Check("lenient", df, warn_after=1, error_after=5),
-        Check("filtered", df).where("v > 5"),
+        Check.on("filtered", df, lambda rows: rows, where="v > 5"),
     ]
     got = {r.check_name: (r.failures, r.status) for r in failure_counts(suite).collect()}
     assert got == {"strict": (3, "fail"), "lenient": (3, "warn"), "filtered": (0, "pass")}
@@ -110,3 +110,12 @@ def test_union_by_pattern(spark):
     spark.createDataFrame([(3, "c")], "id int, e string").createOrReplaceTempView("other_events")
     u = tables.union_by_pattern(spark, "events_shard_%")
     assert sorted((r.id, r._dbt_source_relation) for r in u.collect()) == [(1, "events_shard_1"), (2, "events_shard_2")]
+
+
+def test_a_condition_filters_the_rows_that_a_check_sees(spark):
+    rows = spark.createDataFrame([(1, "old"), (1, "new"), (2, "new")], "v int, kind string")
+    from cabcast.plans.quality import Check
+
+    unique = lambda df: checks.check_unique(df, "v")
+    assert Check.on("all", rows, unique).violations.count() == 1
+    assert Check.on("new", rows, unique, where="kind = 'new'").violations.count() == 0
