@@ -97,8 +97,10 @@ def train_forest(labelled: DataFrame, dictionary: Sequence[str] = DICTIONARY, ma
     features = _features(dictionary)
     sample = labelled.where("finding is not null and secret is not null").orderBy(F.xxhash64("finding", "before", "after"), "finding").limit(max_labelled)
     rows = sample.select(F.col("secret").cast("double").alias("label"), *[c.alias(n) for n, c in features.items()])
+    share = rows.agg(F.avg("label")).first()[0] or 0.5  # both classes weigh the same
+    rows = rows.withColumn("weight", F.when(F.col("label") == 1, 1 - share).otherwise(share) + 1e-6)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=5, cacheNodeIds=False)
+    forest = RandomForestClassifier(numTrees=40, maxDepth=8, featureSubsetStrategy="onethird", weightCol="weight", seed=5)
     return PipelineModel([assembler, forest.fit(assembler.transform(rows))])
 
 
