@@ -133,11 +133,13 @@ def _candidates(seeds: _Seeds, text: np.ndarray) -> list[tuple[int, int, int]]:
     at, which = seeds.found(text)
     found: list[tuple[int, int, int]] = []
     lines = sorted(set(zip(seeds.item[which].tolist(), (at - seeds.place[which]).tolist(), strict=True)))
+    last = None
     for item, start in lines:
         size = len(seeds.items[item])
         slack = 2 + size // 4
-        if not found or found[-1][0] != item or start - slack > found[-1][1] + slack:
+        if last is None or last[0] != item or start > last[1] + slack:
             found.append((item, max(0, start - slack), start + size + slack))
+            last = item, start
     return found
 
 

@@ -162,6 +162,15 @@ def test_edited_benchmark_items_are_found(spark, docs):
     assert decontaminate.benchmark_copies(docs, benchmark.limit(0)).count() == 0
 
 
+def test_a_text_that_starts_with_an_items_last_words_is_still_compared_whole():
+    item = _text(40, 30).split()
+    seeds = decontaminate._block([" ".join(item)], 5)
+    text = seeds.numbered(" ".join([*item[-6:], *item]))
+    found = decontaminate._candidates(seeds, text)
+    scores = decontaminate.align([seeds.items[0]] * len(found), [text[a:b] for _, a, b in found])
+    assert scores.max() == len(item)
+
+
 def test_shards_are_even_and_stable(docs):
     shards = [f"s{i}" for i in range(20)]
     table, fewer = sharding.lookup_table(shards), sharding.lookup_table(shards[:-1])
