@@ -14,11 +14,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcast.functions.numbers import safe_add, safe_divide, strict_number
+from cabcast.functions.numbers import safe_add, safe_divide
 from cabcast.functions.time import add_hours, trunc_month
 from cabcast.functions.urls import url_host, url_parameter, url_path
 from cabcast.operators import checks, tables
-from cabcast.plans import dashboards, derived, quality, trips, weather
+from cabcast.plans import dashboards, derived, projects, quality, reports, trips, weather
 from cabcast.plans.pipeline import Pipeline
 from cabcast.plans.trips import FCT_TRIP_COLUMNS
 from cabcast.session import new_run_dir, shared_dir
@@ -598,28 +598,17 @@ def column_value_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def haversine_enrich(spark: SparkSession, base: str, unit: str = "mi") -> DataFrame:
-    """Distance from each reporting weather station to the application's airport station.
+    """Every trip with the great-circle distance between its pickup and dropoff zone."""
+    distances = reports.trip_distances(pipeline(spark, base).fct_trips, landing.zone_centroids(spark, base), unit)
+    return distances.select("trip_id", "pickup_location_id", "dropoff_location_id", "trip_distance", "great_circle_distance")
 
-    Station coordinates come from fields 9 and 10 of the landed report lines;
-    the airport's are the station dimension's fixed attributes.
-    """
-    p = pipeline(spark, base)
-    load = p.weather_load
-    stations = (
-        load.parsed.where(F.col("field_count") == schemas.WEATHER_FIELD_COUNT)
-        .select(
-            F.try_element_at("fields", F.lit(1)).alias("station_id"),
-            strict_number(F.try_element_at("fields", F.lit(9))).alias("latitude"),
-            strict_number(F.try_element_at("fields", F.lit(10))).alias("longitude"),
-        )
-        .distinct()
-        .select(
-            "station_id", "latitude", "longitude",
-            F.lit(weather.STATION_ATTRIBUTES["latitude"]).alias("airport_latitude"),
-            F.lit(weather.STATION_ATTRIBUTES["longitude"]).alias("airport_longitude"),
-        )
+
+def trip_distance_plausibility(spark: SparkSession, base: str, max_gap_miles: float = 10.0) -> DataFrame:
+    """Trips whose metered distance is far from the straight line between their zones."""
+    distances = reports.trip_distances(pipeline(spark, base).fct_trips, landing.zone_centroids(spark, base))
+    return reports.implausible_distances(distances, max_gap_miles).select(
+        "trip_id", "pickup_datetime", "pickup_location_id", "dropoff_location_id", "trip_distance", "great_circle_distance", "gap_miles"
     )
-    return tables.haversine_enrich(stations, "latitude", "longitude", "airport_latitude", "airport_longitude", unit)
 
 
 def fare_histogram(spark: SparkSession, base: str, low: float = 0.0, high: float = 100.0, n: int = 20) -> DataFrame:
@@ -674,6 +663,97 @@ def traffic_by_url_parameter(spark: SparkSession, base: str, name: str = "utm_so
     return tables.traffic_by(landing.pages(spark, base), url_parameter(F.col("url"), name), "param_value")
 
 
+# --------------------------------------------------------------------------- reports
+
+
+def zone_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Origin-destination matrix of the pickup and dropoff zones."""
+    p = pipeline(spark, base)
+    return reports.zone_flows(p.fct_trips, p.dim_pickup_zones)
+
+
+def demand_by_calendar_period(spark: SparkSession, base: str) -> DataFrame:
+    """Trips, revenue and weather per week, month, quarter and year."""
+    p = pipeline(spark, base)
+    return reports.demand_by_calendar_period(p.fct_trips, p.agg_daily_weather)
+
+
+def present_weather_days(spark: SparkSession, base: str) -> DataFrame:
+    """Hours with rain, snow and mist per day, next to the day's trips."""
+    p = pipeline(spark, base)
+    return reports.present_weather_days(p.fct_weather_hourly, p.fct_trips)
+
+
+def hourly_weather_latest_mart(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly demand against the hour's latest reading, stored in full; no hour repeats."""
+    p = pipeline(spark, base)
+    mart = derived.mart_hourly_demand_vs_temperature(p.fct_trips, dedupe_weather_readings(spark, base))
+    return p.warehouse.write(mart, "hourly_weather_latest_mart")
+
+
+def weather_hourly_filled(
+    spark: SparkSession, base: str, station_id: str = weather.DEFAULT_STATION, start=STUDY_START, end=STUDY_END
+) -> DataFrame:
+    """A station's hourly weather with missing values filled from the feed's other stations."""
+    stg = weather.stg_weather(pipeline(spark, base).raw_weather, station_id=None)
+    return reports.filled_hourly_weather(weather.fct_weather_hourly(stg, latest_per_hour=True), station_id, start, end)
+
+
+# First hour to forecast; the model learns from the study period before it.
+FORECAST_START = dt.datetime(2026, 1, 1)
+
+
+def hourly_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """A month of hourly demand, forecast from the calendar and weather of the months before."""
+    readings = dedupe_weather_readings(spark, base)
+    return reports.hourly_forecast(pipeline(spark, base).fct_trips, readings, STUDY_START, FORECAST_START, STUDY_END)
+
+
+def code_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """When each code value of the raw feeds first and last arrived."""
+    p = pipeline(spark, base)
+    return reports.code_arrivals(
+        (p.raw_trips, ["vendorid", "ratecodeid", "store_and_fwd_flag", "payment_type"]), (p.raw_weather, ["sky_condition", "pres_wx_mw1"])
+    )
+
+
+def refresh_run_log(spark: SparkSession, base: str) -> DataFrame:
+    """The file loads replayed as refresh runs: what ran each time, on how many new rows."""
+    return reports.refresh_run_log(_history(pipeline(spark, base)))
+
+
+def trips_quality_by_load(spark: SparkSession, base: str) -> DataFrame:
+    """The trip domain's data tests per load, to find the delivery that brought bad rows."""
+    p = pipeline(spark, base)
+    return reports.trip_quality_by_load(p.stg_trips, p.dim_pickup_zones)
+
+
+def table_comparison_suite(spark: SparkSession, base: str) -> DataFrame:
+    """Overall scores of the table-to-table comparisons."""
+    detail = [f(spark, base) for f in (equal_rowcount_check, fewer_rows_check, cardinality_equality_check, incremental_equals_full)]
+    return reports.comparison_scores(*detail)
+
+
+def full_refresh_run(spark: SparkSession, base: str) -> DataFrame:
+    """Replace the incrementally kept fact in full and rebuild its readers; row counts before and after.
+
+    Both builds go to a fresh warehouse folder of this run.
+    """
+    p = pipeline(spark, base)
+    wh = Warehouse(spark, new_run_dir(spark, "full-refresh"))
+    readers = ["agg_daily_revenue_by_zone", *projects.DERIVED_TABLES]
+    for name, frame in (("fct_weather_hourly", p.fct_weather_hourly), ("agg_daily_weather", p.agg_daily_weather)):
+        wh.write(frame, name)
+    counts = []
+    for rows in (_incremental_fact(p), p.fct_trips):
+        fct = _apply_batch(wh, rows, full_refresh=True)
+        projects.write_trip_marts(wh, fct, p.taxi_zones)
+        projects.run_derived_project(wh)
+        counts.append({r.table_name: r.row_count for r in projects.row_counts(wh, ["fct_trips", *readers]).collect()})
+    before, after = counts
+    return spark.createDataFrame([(n, before[n], after[n]) for n in before], "table_name string, rows_before bigint, rows_after bigint")
+
+
 # --------------------------------------------------------------------------- scheduled run
 
 

@@ -1,7 +1,4 @@
-SELECT station_id, latitude, longitude, CAST(40.7769 AS DOUBLE) AS airport_latitude, CAST(-73.874 AS DOUBLE) AS airport_longitude,
-  2 * 3961.0 * asin(sqrt(pow(sin((radians(40.7769) - radians(latitude)) / 2), 2)
-    + cos(radians(latitude)) * cos(radians(40.7769)) * pow(sin((radians(-73.874) - radians(longitude)) / 2), 2))) AS distance_mi
-FROM (SELECT DISTINCT fields[1] AS station_id,
-        CASE WHEN regexp_full_match(fields[9], '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(fields[9] AS DOUBLE) END AS latitude,
-        CASE WHEN regexp_full_match(fields[10], '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(fields[10] AS DOUBLE) END AS longitude
-      FROM weather_split WHERE len(fields) = 200)
+SELECT trip_id, pickup_location_id, dropoff_location_id, trip_distance,
+  2 * 3961.0 * asin(sqrt(pow(sin((radians(d.latitude) - radians(p.latitude)) / 2), 2)
+      + cos(radians(p.latitude)) * cos(radians(d.latitude)) * pow(sin((radians(d.longitude) - radians(p.longitude)) / 2), 2))) AS great_circle_distance
+FROM fct_trips f LEFT JOIN zone_centroids p ON p.LocationID = f.pickup_location_id LEFT JOIN zone_centroids d ON d.LocationID = f.dropoff_location_id

@@ -32,8 +32,8 @@ HOURLY_COLUMNS = [
 ]
 
 
-def stg_weather(raw: DataFrame, station_id: str = DEFAULT_STATION, mm_per_inch: float = MM_PER_INCH) -> DataFrame:
-    """One station's reports whose time parses, with units converted.
+def stg_weather(raw: DataFrame, station_id: str | None = DEFAULT_STATION, mm_per_inch: float = MM_PER_INCH) -> DataFrame:
+    """One station's reports whose time parses, with units converted; every station's for None.
 
     Temperatures become Fahrenheit, speeds mph, depths inches; a ``T``
     precipitation is a trace of 0.001 inches.  Repeated reports stay.
@@ -41,7 +41,7 @@ def stg_weather(raw: DataFrame, station_id: str = DEFAULT_STATION, mm_per_inch:
     ts = parse_iso_local(F.col("date"))
     precip = F.col("precipitation")
     return (
-        raw.where(F.col("station") == station_id)
+        raw.where(F.col("station").isNotNull() if station_id is None else F.col("station") == station_id)
         .select(
             F.col("station").alias("station_id"),
             "station_name",

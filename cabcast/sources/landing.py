@@ -37,6 +37,11 @@ def taxi_zones(spark: SparkSession, base: str) -> DataFrame:
     return read_source(spark, base, "taxi_zones", schema=schemas.TAXI_ZONES)
 
 
+def zone_centroids(spark: SparkSession, base: str) -> DataFrame:
+    """Centre point of each zone, in decimal degrees."""
+    return read_source(spark, base, "zone_centroids")
+
+
 def pages(spark: SparkSession, base: str) -> DataFrame:
     """Web pages with their raw URL text."""
     return read_source(spark, base, "pages")

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["trip_records", "weather_lines", "landed_files", "taxi_zones", "pages"]
+TABLES = ["trip_records", "weather_lines", "landed_files", "taxi_zones", "zone_centroids", "pages"]
 
 
 def duck(sf_dir: str):
