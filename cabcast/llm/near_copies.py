@@ -19,11 +19,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.llm.components import connected_components
+from cabcast.llm.hashing import xxh64
 from cabcast.llm.shared import arrays, as_rows, checkpointed, text_bytes
 
 SHINGLE_WORDS = 4
@@ -32,24 +32,46 @@ MAX_BITS = 4
 PIVOTS = np.random.default_rng(7).integers(0, 2**64, 16, dtype=np.uint64)
 #: Members of a group that one task compares; larger groups are dealt out as pairs of parts.
 GROUP_PART = 20_000
-_SHINGLES_AT_ONCE = 1 << 16
+_SHINGLES_AT_ONCE = 1 << 14
+_BYTES_AT_ONCE = 1 << 20
 
 
-def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
-    """Fingerprint of a text: a bit is set if it is set in over half of its shingles' hashes."""
-    words = text.lower().split()  # on bytes: A-Z only, and ASCII white space only
-    if not words:
-        return 0
-    joined = b" ".join(words)
-    ends = np.cumsum([len(w) + 1 for w in words]) - 1
+def simhashes(texts: list[bytes], shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
+    """Fingerprints of texts: a bit is set if it is set in over half of the text's shingles' hashes."""
+    joined = [b" ".join(text.lower().split()) for text in texts]  # on bytes: A-Z only, and ASCII white space only
+    buffer = b" ".join([*joined, b""])
+    ends = np.flatnonzero(np.frombuffer(buffer, np.uint8) == ord(" "))
     starts = np.concatenate(([0], ends[:-1] + 1))
-    last = ends[min(shingle_words, len(words)) - 1 :]
-    set_bits = np.zeros(64, np.int64)
-    for at in range(0, len(last), _SHINGLES_AT_ONCE):
-        spans = zip(starts[at : at + _SHINGLES_AT_ONCE].tolist(), last[at : at + _SHINGLES_AT_ONCE].tolist(), strict=False)
-        hashes = np.array([xxhash.xxh64_intdigest(joined[a:b], 42) for a, b in spans], "<u8")
-        set_bits += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
-    return int(np.packbits(2 * set_bits > len(last), bitorder="little").view("<u8")[0])
+    buffer += bytes(8)  # the hash reads whole words of eight bytes
+    n_words = np.array([text.count(b" ") + 1 for text in joined])
+    after = np.cumsum(n_words)  # the word that follows each text
+    n_shingles = np.maximum(n_words - shingle_words + 1, 1)
+    owner = np.repeat(np.arange(len(texts)), n_shingles)
+    first = np.arange(len(owner)) + (after - n_words - np.cumsum(n_shingles) + n_shingles)[owner]
+    last = np.minimum(first + shingle_words, after[owner]) - 1
+    set_bits = np.zeros((len(texts), 64), np.int64)
+    for at in range(0, len(owner), _SHINGLES_AT_ONCE):
+        part = slice(at, at + _SHINGLES_AT_ONCE)
+        begin = starts[first[part]]
+        hashes = xxh64(buffer, begin, ends[last[part]] - begin)
+        bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        owners, runs = np.unique(owner[part], return_index=True)
+        set_bits[owners] += np.add.reduceat(bits, runs, axis=0, dtype=np.int64)
+    prints = np.packbits(2 * set_bits > n_shingles[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
+    return np.where([bool(text) for text in joined], prints, np.uint64(0))
+
+
+def _portions(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of about ``_BYTES_AT_ONCE``."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py())
+        size += len(held[-1])
+        if size >= _BYTES_AT_ONCE:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -57,7 +79,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([simhash(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
+            prints = np.concatenate([np.empty(0, np.uint64), *(simhashes(x, shingle_words) for x in _portions(batch.column("text")))])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

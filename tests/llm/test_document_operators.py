@@ -5,10 +5,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
+import xxhash
 
-from cabcast.llm import bpe, decontaminate, near_copies, personal_data, quality, repeats, sharding
+from cabcast.llm import bpe, decontaminate, hashing, near_copies, personal_data, quality, repeats, sharding
 from cabcast.llm.shared import as_rows
 
 SCHEMA = "doc_id long, text string, lang string, row string, kept boolean"
@@ -56,6 +58,26 @@ def test_repeats_equal_a_search_of_all_windows(docs, pool_bytes):
     assert repeats.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_many_hashes_at_once_equal_the_library():
+    data = np.random.default_rng(3).integers(0, 256, 5000, dtype=np.uint8).tobytes()
+    sizes = np.arange(200) % 50
+    starts = np.arange(200) * 20
+    expected = [xxhash.xxh64_intdigest(data[a : a + n], 42) for a, n in zip(starts, sizes, strict=True)]
+    assert hashing.xxh64(data, starts, sizes).tolist() == expected
+
+
+def test_fingerprints_equal_a_count_bit_by_bit():
+    texts = ["", " \n", "One", "a B c", "the cat\x0bsat on\tTHE Ä mat " * 9, "x" * 99 + " y z w v", ""]
+
+    def plain(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[i : i + 4]) for i in range(max(len(words) - 3, 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+    assert near_copies.simhashes([t.encode() for t in texts]).tolist() == [plain(t) for t in texts]
+
+
 def test_near_copies_share_a_component(docs):
     groups = {(r.doc_id, r.component_id) for r in near_copies.near_copy_groups(docs).collect()}
     assert {(1, 1), (2, 1), (4, 4), (5, 4), (6, 4), (7, 7), (8, 8), (None, None)} <= groups
