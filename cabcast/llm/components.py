@@ -38,14 +38,13 @@ def _state(edges: DataFrame) -> tuple:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Links each larger neighbour of a node to the smallest of the node and its neighbours."""
+    """Links each larger neighbour of a node to the smallest of the node and its neighbours; links may repeat."""
     both = edges.union(edges.select(F.col("root"), F.col("node")))
     least = both.groupBy("node").agg(F.min("root").alias("least"))
     return (
         both.join(least, "node")
         .where(F.col("root") > F.col("node"))
         .select(F.col("root").alias("node"), F.least("node", "least").alias("root"))
-        .distinct()
     )
 
 

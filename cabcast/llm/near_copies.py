@@ -98,7 +98,8 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, group_part: int = GR
     """Links ``a, b`` that connect every two fingerprints that are at most ``max_bits`` apart.
 
     ``prints`` has one column of distinct fingerprints. Two close ones are linked
-    directly or through others that are close as well. Groups beyond
+    directly or through others that are close as well; a link may come more than
+    once. Groups beyond
     ``group_part`` are cut into parts, and each pair of parts is a task's work.
     """
     name = prints.columns[0]
@@ -126,7 +127,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, group_part: int = GR
         if held.size:
             yield _links(held, max_bits)
 
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long").distinct()
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
 
 
 def _links(cells: np.ndarray, max_bits: int) -> pa.RecordBatch:
