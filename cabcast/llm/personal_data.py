@@ -67,8 +67,11 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-_TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]|_")
-_SIGN = re.compile(r"[0-9@]")
+#: Ways to write ``@`` and the dots of a mail address that keep it from being collected.
+_SPELLED_AT = r"[(\[{<] ?(?i:at|ät|arroba|arobase) ?[)\]}>]"
+_SPELLED_DOT = r"[(\[{<] ?(?i:dot|punkt|punto|point) ?[)\]}>]"
+_TOKEN = re.compile(rf"[^\W\d_]+|\d+|(?P<at>{_SPELLED_AT})|(?P<dot>{_SPELLED_DOT})|[^\w\s]|_")
+_SIGN = re.compile(rf"[0-9@]|{_SPELLED_AT}")
 _AROUND = 40  # characters of context on both sides of a digit or @
 _OFFSETS = (-3, -2, -1, 0, 1, 2, 3)
 _LABELS = ("", *(f"{part}{kind}" for kind in KINDS for part in ("B", "I")))
@@ -87,7 +90,7 @@ def _tokens(text: str, start: int, end: int) -> tuple[list[tuple[int, int]], lis
         elif word[0].isalpha():
             shape = ("A" if word[0].isupper() else "a") + str(min(len(word), 3))
         else:
-            shape = word
+            shape = {"at": "@", "dot": "."}.get(m.lastgroup, word)
         places.append(m.span())
         shapes.append(shape if m.start() == last else f" {shape}")
         last = m.end()
@@ -95,7 +98,7 @@ def _tokens(text: str, start: int, end: int) -> tuple[list[tuple[int, int]], lis
 
 
 def _passages(text: str) -> list[tuple[int, int]]:
-    """Surroundings of digits and ``@``, without which there is none of the kinds; neighbours are joined."""
+    """Surroundings of digits and ``@``, also spelled out, without which there is none of the kinds; neighbours are joined."""
     found: list[tuple[int, int]] = []
     for m in _SIGN.finditer(text):
         if found and m.start() < found[-1][1]:

@@ -12,6 +12,13 @@ Mail [email anna @ example . com] for details.
 Schreiben Sie an [email k.maier @ example.de] bis Freitag.
 Courriel : [email luc.petit@example.fr]; bureau 4.
 Escriba a [email ana(at)correo.example.es] hoy.
+[email office(at)example.org]
+[email tom.berg(at)mail(dot)example(dot)com]
+Send it to [email webmaster (at) example.com].
+Questions go to [email p.lane (at) example (dot) org], please.
+Kontakt: [email verein(at)stadt.example.de]
+Contact: [email sara.lind(at)news.example.com]. We answer soon.
+We met (at) noon in the old town.
 His handle @runner42 is public.
 The meeting @ 10 is short.
 Two apples @ 3 each make 6.

@@ -160,6 +160,18 @@ def test_patterns_find_leftmost_matches_and_the_model_adds_others(spark):
     assert "@" not in clean[0].text and clean[1].text is None and clean[2] == rows.collect()[2]
 
 
+def test_mail_addresses_with_a_spelled_out_sign_are_found(spark):
+    # The addresses are made up.
+    addresses = ["info(at)example.net", "office[at]example.org", "max.muster (at) example (dot) de"]
+    texts = [f"Please write to {a} before the end of the week." for a in addresses]
+    model = personal_data.train(personal_data.parse_examples(personal_data.LABELLED))
+    found = personal_data.find_spans([*texts, "We met (at) noon in the old town."], model)
+    assert [[(k, t[a:b]) for k, a, b, _ in spans] for t, spans in zip(texts, found, strict=False)] == [[("email", a)] for a in addresses]
+    assert found[-1] == []
+    clean = personal_data.redacted(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()
+    assert {r.text for r in clean} == {"Please write to [email] before the end of the week."}
+
+
 def test_the_model_labels_held_out_examples():
     examples = personal_data.parse_examples(personal_data.LABELLED)
     right = total = 0
