@@ -1,6 +1,7 @@
-"""Finds leaked credentials: a wide pattern, then a random forest that removes false findings.
+"""Finds leaked credentials: wide patterns, then a random forest that removes false findings.
 
-The pattern takes every long run of letters, digits and a few signs. The forest
+The patterns take every long run of letters, digits and a few signs, and any
+value from eight characters on that is assigned to a telling word. The forest
 judges a finding by its length, the changes between character classes, the
 share that dictionary words cover, its document's path and the words beside it.
 It is trained from labelled findings.
@@ -34,6 +35,23 @@ DICTIONARY = (
 MAX_LABELLED = 20_000
 _AROUND = 48
 _CONTEXT = re.compile(r"[A-Za-z]+|[=:]")
+_ASSIGNMENT = re.compile(r"[=:]+>?[ \t]{0,8}")
+_LEAST_VALUE = 8
+#: A quoted value, or one up to white space, a quote or the next assignment; of a very long one, the beginning.
+_VALUE = re.compile(
+    rf"""(["'`])((?:\\.|(?!\1)[^\\\n]){{{_LEAST_VALUE},512}}+)\1|["'`]?((?:(?![;&,][\w .-]{{0,30}}[=:])[^\s"'`]){{{_LEAST_VALUE},512}}+)"""
+)
+
+
+def _assigned_values(text: str) -> Iterator[tuple[int, int, str]]:
+    """``start, end, before`` of the values that are assigned to a telling word."""
+    for sign in _ASSIGNMENT.finditer(text):
+        name = "".join(_CONTEXT.findall(text, max(0, sign.start() - _AROUND), sign.start())[-1:]).lower()
+        if name in TELLING_WORDS and (m := _VALUE.match(text, sign.end())):
+            start, end = m.span(2 if m[2] else 3)
+            if not m[2]:  # signs that end a clause rather than the value
+                end = max(start + _LEAST_VALUE, start + len(m[3].rstrip(".,;)")))
+            yield start, end, f"{name} {'=' if '=' in sign[0] else ':'}"
 
 
 def findings(docs: DataFrame) -> DataFrame:
@@ -41,6 +59,7 @@ def findings(docs: DataFrame) -> DataFrame:
 
     ``path`` is the document's ``source``; ``before`` and ``after`` are the two
     nearest words or assignment signs in lower case. Null texts have no findings.
+    An assigned value and a long run within it are findings of their own.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     names = ["start", "finding", "before", "after"]
@@ -50,11 +69,13 @@ def findings(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows, found = [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                for m in pattern.finditer(text or ""):
-                    before = _CONTEXT.findall(text, max(0, m.start() - _AROUND), m.start())[-2:]
-                    after = _CONTEXT.findall(text, m.end(), m.end() + _AROUND)[:2]
+                text = text or ""
+                spans = {m.span(): " ".join(_CONTEXT.findall(text, max(0, m.start() - _AROUND), m.start())[-2:]).lower() for m in pattern.finditer(text)}
+                spans |= {(start, end): before for start, end, before in _assigned_values(text)}
+                for (start, end), before in spans.items():
+                    after = _CONTEXT.findall(text, end, end + _AROUND)[:2]
                     rows.append(row)
-                    found.append((m.start(), m[0], " ".join(before).lower(), " ".join(after).lower()))
+                    found.append((start, text[start:end], before, " ".join(after).lower()))
             columns = zip(*found, strict=True) if found else [()] * 4
             arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), *[pa.string()] * 3), strict=True)]
             ids = [batch.column(n).take(pa.array(rows, pa.int64())) for n in ("doc_id", "path")]
@@ -67,7 +88,7 @@ def findings(docs: DataFrame) -> DataFrame:
 def _features(dictionary: Sequence[str]) -> dict[str, Column]:
     """Numbers that describe a finding and its surroundings."""
     text, size = F.col("finding"), F.length("finding")
-    kinds = F.translate(F.regexp_replace(F.regexp_replace(F.regexp_replace(text, "[a-z]", "a"), "[A-Z]", "A"), "[0-9]", "0"), "+/_=-", "-----")
+    kinds = reduce(lambda c, kind: F.regexp_replace(c, *kind), [("[^A-Za-z0-9]", "-"), ("[a-z]", "a"), ("[A-Z]", "A"), ("[0-9]", "0")], text)
     changes = F.length(F.regexp_replace(kinds, r"(.)\1*", "$1")) - 1
     covered = size - F.length(F.regexp_replace(F.lower(text), "|".join(sorted(dictionary, key=len, reverse=True)), ""))
     share = lambda pattern: (size - F.length(F.regexp_replace(text, pattern, ""))) / size

@@ -57,3 +57,17 @@ def test_the_forest_tells_credentials_from_other_runs(spark):
     held_out = docs.where("doc_id >= 80 or doc_id is null")
     secrets = secret_scan.find_secrets(held_out, secret_scan.train_forest(train))
     assert {r.doc_id for r in secrets.collect()} == set(range(81, 120, 2))
+
+
+def test_short_assigned_values_are_judged_too(spark):
+    # Made-up passwords, none of them a real credential.
+    values = {'password = "Tr0ub4&x"': "Tr0ub4&x", "PWD: a1!b2?c3%d4$e5*f6, and": "a1!b2?c3%d4$e5*f6", "Passwd=x9#kk2Lq;User=me": "x9#kk2Lq", "{'password': 'two w0rds'}": "two w0rds"}
+    docs = spark.createDataFrame([*((i, t, "a") for i, t in enumerate(values)), (9, 'colour = "Tr0ub4&x"', "a")], "doc_id int, text string, source string")
+    found = secret_scan.findings(docs).collect()
+    assert {(r.doc_id, r.finding) for r in found if "=" not in r.finding} == set(enumerate(values.values()))
+    assert all(list(values)[r.doc_id][r.start :].startswith(r.finding) for r in found)
+    fake = lambda i: hashlib.sha1(str(i).encode()).hexdigest()[: 8 + i % 8].replace("a", "!")
+    texts = [(i, f'password = "{fake(i)}" and' if i % 2 else f'commit: "{fake(i)}" and', "a") for i in range(120)]
+    docs = spark.createDataFrame(texts, "doc_id int, text string, source string")
+    forest = secret_scan.train_forest(secret_scan.findings(docs.where("doc_id < 80")).selectExpr("*", "doc_id % 2 as secret"))
+    assert {r.doc_id for r in secret_scan.find_secrets(docs.where("doc_id >= 80"), forest).collect()} == set(range(81, 120, 2))
