@@ -1,10 +1,11 @@
-"""Finds benchmark passages in training texts: rare word sequences as seeds, then local alignment.
-
-Five-word sequences of the test items are counted over all documents. An item's
-rarer ones are its seeds, so that stock phrases start no comparison while an
-item that has been copied often still has seeds. Around each seed that a
-document contains, Smith-Waterman alignment scores the passage against the
-item, which also finds copies with words changed, added or left out.
+"""Finds benchmark passages in training texts: rare word pairs as seeds, then local alignment.
+
+Each edit of a copy breaks up few of the item's word pairs, so a copy that
+reaches the least score keeps most of them. The item's rarest pairs, just more
+than edits can break, are its seeds: every such copy contains some of them.
+Where a document holds enough of an item's seeds close together, Smith-Waterman
+alignment scores the passage against the item, which also finds copies with
+words changed, added or left out.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ from pyspark.sql.types import StructType
 
 from cabcast.llm.shared import as_rows
 
-SEED_WORDS = 5
+SEED_WORDS = 2
+#: Shorter items can't tell a copy from chance.
+LEAST_WORDS = 5
 #: Least score by item word: four of five words agree, the others differ.
 MIN_SCORE = 0.6
-#: A seed may be as many times as frequent as the item's median sequence.
-RARE_TIMES = 10
+#: Share of an item's words that must be found as seeds before a passage is aligned.
+SEED_SHARE = 0.2
 #: Items whose seeds are broadcast at once; more are searched block after block.
 BLOCK_ITEMS = 20_000
 _WORD = re.compile(r"\w+")
@@ -49,6 +52,8 @@ class _Seeds:
     hashes: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    edits: np.ndarray  # by item: most edits of a copy that reaches the least score
+    least: np.ndarray  # by item: seeds that such a copy holds at least
 
     def numbered(self, text: str | None) -> np.ndarray:
         return np.array([self.numbers.get(w, 0) for w in _words(text)], np.uint64)
@@ -73,39 +78,50 @@ def _sequences(numbers: np.ndarray, size: int) -> np.ndarray:
     return np.where(known, mixed | np.uint64(1), np.uint64(0))
 
 
-def _block(texts: Sequence[str | None], size: int) -> _Seeds:
+def _block(texts: Sequence[str | None], size: int, min_score: float = MIN_SCORE) -> _Seeds:
     numbers: dict[str, int] = {}
     items = [np.array([numbers.setdefault(w, len(numbers) + 1) for w in _words(t)], np.uint64) for t in texts]
-    hashes = [_sequences(x, size) for x in items]
+    hashes = [_sequences(x if len(x) >= LEAST_WORDS else x[:0], size) for x in items]
     item = np.repeat(np.arange(len(items)), [len(h) for h in hashes])
     place = np.concatenate([np.arange(len(h)) for h in hashes])
     flat = np.concatenate(hashes)
     order = np.argsort(flat, kind="stable")
-    return _Seeds(numbers, items, size, flat[order], item[order], place[order])
+    edits = np.array([int((1 - min_score) * len(x) + 1e-9) for x in items])
+    return _Seeds(numbers, items, size, flat[order], item[order], place[order], edits, np.ones(len(items), int))
 
 
 def _only_rare(docs: DataFrame, seeds: _Seeds) -> _Seeds:
-    """Leaves out sequences that are far more frequent in the documents than the item's median one."""
-    shared = docs.sparkSession.sparkContext.broadcast(seeds)
+    """Leaves each item its rarest word pairs, so many that a copy holds ``least`` of them whatever the edits.
+
+    A copy with the least score keeps all but ``edits`` of the item's pairs.
+    """
+    distinct, which = np.unique(seeds.hashes, return_inverse=True)
+    shared = docs.sparkSession.sparkContext.broadcast((seeds.numbers, seeds.size, distinct))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = shared.value
-        total = np.zeros(len(seeds.hashes), np.int64)
+        numbers, size, distinct = shared.value
+        total = np.zeros(len(distinct), np.int64)
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                total[np.unique(seeds.found(seeds.numbered(text))[1])] += 1
+                hashes = _sequences(np.array([numbers.get(w, 0) for w in _words(text)], np.uint64), size)
+                at = np.searchsorted(distinct, hashes := hashes[hashes > 0])
+                at[at == len(distinct)] = 0
+                at = at[distinct[at] == hashes] if len(distinct) else at[:0]
+                np.add.at(total, at, 1)
         at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["seed", "docs"])
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["seed", "times"])
 
-    counts = docs.select("text").mapInArrow(count, "seed long, docs long").groupBy("seed").agg(F.sum("docs").alias("docs")).toPandas()
-    times = np.ones(len(seeds.hashes))
-    times[counts["seed"].to_numpy(int)] = np.maximum(counts["docs"], 1)
-    order = np.lexsort((times, seeds.item))
-    starts = np.searchsorted(seeds.item[order], np.arange(len(seeds.items)))
-    sizes = np.diff(starts, append=len(order))
-    usual = np.array([times[order[s + n // 2]] if n else 0 for s, n in zip(starts, sizes, strict=True)])
-    rare = times <= RARE_TIMES * usual[seeds.item]
-    return _Seeds(seeds.numbers, seeds.items, seeds.size, seeds.hashes[rare], seeds.item[rare], seeds.place[rare])
+    counts = docs.select("text").mapInArrow(count, "seed long, times long").groupBy("seed").agg(F.sum("times").alias("times")).toPandas()
+    times = np.zeros(len(distinct), np.int64)
+    times[counts["seed"].to_numpy(int)] = counts["times"]
+    sizes = np.array([len(x) for x in seeds.items])
+    least = np.maximum(1, np.minimum((SEED_SHARE * sizes).astype(int), sizes - 1 - seeds.edits))
+    order = np.lexsort((times[which], seeds.item))
+    starts = np.searchsorted(seeds.item[order], np.arange(len(sizes)))
+    rank = np.empty(len(order), int)
+    rank[order] = np.arange(len(order)) - starts[seeds.item[order]]
+    rare = rank < (seeds.edits + least)[seeds.item]
+    return _Seeds(seeds.numbers, seeds.items, seeds.size, seeds.hashes[rare], seeds.item[rare], seeds.place[rare], seeds.edits, least)
 
 
 def align(items: Sequence[np.ndarray], passages: Sequence[np.ndarray]) -> np.ndarray:
@@ -129,25 +145,33 @@ def align(items: Sequence[np.ndarray], passages: Sequence[np.ndarray]) -> np.nda
 
 
 def _candidates(seeds: _Seeds, text: np.ndarray) -> list[tuple[int, int, int]]:
-    """``item, start, end`` of the passages around seeds; seeds on nearly the same diagonal share one."""
+    """``item, start, end`` of the passages around enough seeds; those on nearly the same diagonal share one."""
     at, which = seeds.found(text)
+    item, line = seeds.item[which], at - seeds.place[which]
+    order = np.lexsort((line, item))
+    item, line = item[order], line[order]
+    ahead = np.arange(len(item)) + seeds.least[item] - 1
+    inside = np.flatnonzero(ahead < len(item))
+    ahead = ahead[inside]
+    enough = inside[(item[ahead] == item[inside]) & (line[ahead] <= line[inside] + seeds.edits[item[inside]])]
     found: list[tuple[int, int, int]] = []
-    lines = sorted(set(zip(seeds.item[which].tolist(), (at - seeds.place[which]).tolist(), strict=True)))
     last = None
-    for item, start in lines:
-        size = len(seeds.items[item])
-        slack = 2 + size // 4
-        if last is None or last[0] != item or start > last[1] + slack:
-            found.append((item, max(0, start - slack), start + size + slack))
-            last = item, start
+    for i, start in zip(item[enough].tolist(), line[enough].tolist(), strict=True):
+        slack = int(seeds.edits[i])
+        end = start + len(seeds.items[i]) + slack
+        if last is None or last[0] != i or start > last[1] + slack:
+            found.append((i, max(0, start - slack), end))
+            last = i, start
+        else:
+            found[-1] = *found[-1][:2], end
     return found
 
 
-def benchmark_copies(docs: DataFrame, benchmark: DataFrame, seed_words: int = SEED_WORDS, min_score: float = MIN_SCORE) -> DataFrame:
+def benchmark_copies(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """``doc_id, item_id, score`` for each test item that a document contains, exactly or edited.
 
     ``score`` is the best alignment's, divided by the item's words. Case and
-    punctuation don't count. Items with fewer than ``seed_words`` words, null
+    punctuation don't count. Items with fewer than ``LEAST_WORDS`` words, null
     ones included, are too short to tell a copy from chance and match nothing;
     nor do null texts. Repeated rows of either table give repeated rows.
     """
@@ -156,12 +180,12 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, seed_words: int = SE
     rows = benchmark.select("item_id", "text").toLocalIterator()
     found = docs.sparkSession.createDataFrame([], schema)
     while block := list(islice(rows, BLOCK_ITEMS)):
-        found = found.unionAll(_search(docs, block, seed_words, min_score, schema))
+        found = found.unionAll(_search(docs, block, min_score, schema))
     return found
 
 
-def _search(docs: DataFrame, block: list, seed_words: int, min_score: float, schema: str) -> DataFrame:
-    seeds = _only_rare(docs, _block([r.text for r in block], seed_words))
+def _search(docs: DataFrame, block: list, min_score: float, schema: str) -> DataFrame:
+    seeds = _only_rare(docs, _block([r.text for r in block], SEED_WORDS, min_score))
     shared = docs.sparkSession.sparkContext.broadcast((seeds, [r.item_id for r in block]))
     item_type = to_arrow_type(StructType.fromDDL(schema)["item_id"].dataType)
 

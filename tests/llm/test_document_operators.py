@@ -205,6 +205,16 @@ def test_a_text_that_starts_with_an_items_last_words_is_still_compared_whole():
     assert scores.max() == len(item)
 
 
+def test_copies_without_five_equal_words_in_a_row_are_found(spark):
+    words = _text(41, 40).split()
+    changed = " ".join("other" if i % 5 == 4 else w for i, w in enumerate(words))
+    added = " ".join(w + " more" * (i % 3 == 2) for i, w in enumerate(words))
+    rows = [(1, f"{LONG} {changed} {LONG}"), (2, f"{LONG} {added} {LONG}"), (3, LONG)]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id int, text string")
+    found = decontaminate.benchmark_copies(spark.createDataFrame(rows, "doc_id int, text string"), benchmark).collect()
+    assert {r.doc_id: round(r.score * len(words)) for r in found} == {1: 25, 2: 27}
+
+
 def test_shards_are_even_and_stable(docs):
     shards = [f"s{i}" for i in range(20)]
     table, fewer = sharding.lookup_table(shards), sharding.lookup_table(shards[:-1])
