@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cabcast.llm.components import connected_components
 from cabcast.llm.hashing import xxh64
-from cabcast.llm.shared import arrays, as_rows, checkpointed, text_bytes
+from cabcast.llm.shared import arrays, as_rows, checkpointed, stored, text_bytes
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -188,13 +188,15 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
 
 
 def without_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each group of near copies: the one with the smallest ``doc_id``.
+    """``docs`` with one row of each group of near copies: the one with the smallest ``doc_id``.
 
-    Of rows that repeat a ``doc_id`` one stays. Rows without an id can't be named
-    as copies and stay. Columns stay as they are.
+    Rows are told apart by a key of their own, so different texts that share a
+    ``doc_id`` both stay, and copies without one are found as well. A row without
+    an id stays only where no row of its group has one. Columns stay as they are.
     """
-    groups = near_copy_groups(docs.where("doc_id is not null"), shingle_words, max_bits)
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    rows = as_rows(docs).withColumn("doc_id", F.col("row.doc_id"))
-    single = rows.where("doc_id is not null").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return single.unionByName(rows.where("doc_id is null")).select("row.*")
+    rows = stored(as_rows(docs).withColumn("key", F.monotonically_increasing_id()), "keyed-rows")
+    groups = near_copy_groups(rows.select(F.col("key").alias("doc_id"), "row.text"), shingle_words, max_bits)
+    ids = rows.select("key", F.col("row.doc_id").alias("id"))
+    members = groups.select(F.col("doc_id").alias("key"), "component_id").join(ids, "key")
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("id"), "id", "key")).alias("first")).select("first.key")
+    return rows.join(kept, "key", "left_semi").select("row.*")

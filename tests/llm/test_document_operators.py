@@ -88,6 +88,13 @@ def test_near_copies_share_a_component(docs):
     assert near_copies.near_copy_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copies_are_removed_by_row(spark):
+    one, two, three = (_text(i, 80) for i in (50, 51, 52))
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, two), (None, three), (None, LONG), (None, LONG)]
+    kept = near_copies.without_near_copies(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, one), (2, two), (3, three), (None, LONG)])
+
+
 def test_components_equal_a_comparison_of_all_fingerprints(spark):
     r = random.Random(4)
     seeds = [r.getrandbits(64) for _ in range(40)]
