@@ -11,6 +11,7 @@ from cabcast.llm.bpe import encode_documents
 from cabcast.llm.decontaminate import benchmark_copies
 from cabcast.llm.near_copies import near_copy_groups
 from cabcast.llm.personal_data import KINDS, personal_spans
+from cabcast.llm.phrases import collocations
 from cabcast.llm.quality import quality_report
 from cabcast.llm.repeats import without_repeats
 from cabcast.llm.sharding import placed
@@ -72,3 +73,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of near copies of every document."""
     groups = near_copy_groups(_documents(spark, folder))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words most belong together."""
+    return collocations(_documents(spark, folder))
