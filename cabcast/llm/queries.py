@@ -15,6 +15,7 @@ from cabcast.llm.phrases import collocations
 from cabcast.llm.quality import quality_report
 from cabcast.llm.repeats import without_repeats
 from cabcast.llm.sharding import placed
+from cabcast.llm.toxicity import scored, train
 
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
 
@@ -78,3 +79,11 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's phrases whose words most belong together."""
     return collocations(_documents(spark, folder))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that has not seen the labels of every fifth one."""
+    docs = _documents(spark, folder)
+    held_out = lambda doc_id: F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out(F.col("doc_id")))
+    return scored(docs, train(docs, labels)).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
