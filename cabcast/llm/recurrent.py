@@ -14,6 +14,8 @@ import numpy as np
 
 Weights = dict[str, np.ndarray]
 _LEARNING_RATE = 0.01
+#: Vectors of words and letters learn this much slower: with many of them, a small sample is soon learned by heart.
+_SLOWER = {"words": 0.05, "letters": 0.05}
 
 
 def new_weights(n_words: int, n_letter_groups: int, width: int = 8, states: int = 8, seed: int = 11) -> Weights:
@@ -141,4 +143,4 @@ class Adam:
         for name, gradient in found.items():
             self.mean[name] += 0.1 * (gradient - self.mean[name])
             self.square[name] += 0.001 * (gradient**2 - self.square[name])
-            self.weights[name] -= (rate * self.mean[name] / (np.sqrt(self.square[name]) + 1e-8)).astype(np.float32)
+            self.weights[name] -= (_SLOWER.get(name, 1) * rate * self.mean[name] / (np.sqrt(self.square[name]) + 1e-8)).astype(np.float32)

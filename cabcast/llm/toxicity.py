@@ -35,6 +35,8 @@ LETTER_GROUPS = 4096
 _BATCHES, _BATCH = 500, 128
 #: Share of words that training treats as unknown, so that rare words aren't learned by heart.
 _HIDDEN = 0.95
+#: Standard deviations by which chance alone may set a word apart.
+_CHANCE = 3
 _BYTES_AT_ONCE, _OVERLAP = 1 << 19, 1 << 11
 _LETTER = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 
@@ -98,7 +100,7 @@ def _windows(by_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _unevenness(words: np.ndarray, documents: np.ndarray, toxic: np.ndarray, n_words: int) -> np.ndarray:
-    """How far each word's number of toxic documents is from its expected one, in standard deviations over four.
+    """How far each word's number of toxic documents is from the expected one, beyond what chance allows.
 
     ``toxic`` has the label of each place in ``words``, ``documents`` its document.
     """
@@ -107,7 +109,8 @@ def _unevenness(words: np.ndarray, documents: np.ndarray, toxic: np.ndarray, n_w
     share = min(max(toxic.mean() if len(toxic) else 0.5, 0.001), 0.999)
     number = np.bincount(words, minlength=n_words)
     off = np.bincount(words, toxic, n_words) - share * number
-    known = np.clip(off / np.sqrt(np.maximum(number, 1) * share * (1 - share)) / 4, -3, 3)
+    off = off / np.sqrt(np.maximum(number, 1) * share * (1 - share))
+    known = np.sign(off) * np.clip((np.abs(off) - _CHANCE) / 4, 0, 3)
     known[:2] = 0
     return known.astype(np.float32)
 
