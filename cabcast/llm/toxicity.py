@@ -192,7 +192,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> Model
     drawn = texts.select("draw", "toxic", "text").mapInArrow(windows, "draw long, toxic int, windows array<binary>")
     # Between rows with the same draw, the text decides, so that equal tables give equal models.
     in_order = drawn.repartition(1).sortWithinPartitions("draw", "toxic", "windows")
-    return pickle.loads(in_order.mapInArrow(fitted, "model binary").first().model)
+    found = in_order.mapInArrow(fitted, "model binary").first()
+    return pickle.loads(found.model) if found else fit([], share)
 
 
 def _parts(texts: pa.Array) -> Iterator[tuple[list[int], list[bytes]]]:
