@@ -18,7 +18,7 @@ from cabcast.functions.numbers import safe_add, safe_divide
 from cabcast.functions.time import add_hours, trunc_month
 from cabcast.functions.urls import url_host, url_parameter, url_path
 from cabcast.operators import checks, tables
-from cabcast.plans import dashboards, derived, projects, quality, reports, trips, weather
+from cabcast.plans import dashboards, derived, projects, quality, refresh, reports, trips, weather
 from cabcast.plans.pipeline import Pipeline
 from cabcast.plans.trips import FCT_TRIP_COLUMNS
 from cabcast.session import new_run_dir, shared_dir
@@ -27,7 +27,7 @@ from cabcast.sources.store import Warehouse
 
 
 # Version of the stored table layout; a new layout gets new folders.
-WAREHOUSE_LAYOUT = "v3"
+WAREHOUSE_LAYOUT = "v4"
 
 
 def warehouse_for(spark: SparkSession, base: str) -> Warehouse:
@@ -46,25 +46,29 @@ def pipeline(spark: SparkSession, base: str) -> Pipeline:
 
 def trip_file_load(spark: SparkSession, base: str) -> DataFrame:
     """Load newly landed trip files into the raw trips table and return the table."""
-    return pipeline(spark, base).raw_trips
+    p = pipeline(spark, base)
+    p.load_trips()
+    return p.raw_trips
 
 
 def trip_rejected_rows(spark: SparkSession, base: str) -> DataFrame:
     """Quarantine of landed trip rows whose values do not fit the raw schema."""
     p = pipeline(spark, base)
-    p.raw_trips
+    p.load_trips()
     return raw_store.trip_quarantine(p.warehouse)
 
 
 def weather_file_load(spark: SparkSession, base: str) -> DataFrame:
     """Load newly landed weather files into the raw weather table and return the table."""
-    return pipeline(spark, base).raw_weather
+    p = pipeline(spark, base)
+    p.load_weather()
+    return p.raw_weather
 
 
 def weather_rejected_lines(spark: SparkSession, base: str) -> DataFrame:
     """Quarantine of weather lines that do not split into 200 fields."""
     p = pipeline(spark, base)
-    p.raw_weather
+    p.load_weather()
     return raw_store.weather_quarantine(p.warehouse)
 
 
@@ -500,39 +504,27 @@ def cardinality_equality_check(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------- incremental fact
 
 
-def _apply_batch(wh: Warehouse, batch: DataFrame, full_refresh: bool = False) -> DataFrame:
-    return incremental.incremental_load(
-        wh, "fct_trips", batch, "pickup_datetime", "trip_id", "pickup_date", F.to_date("pickup_datetime"), full_refresh=full_refresh
-    )
-
-
 def fct_trips_incremental(spark: SparkSession, base: str, full_refresh: bool = False) -> DataFrame:
     """Trip fact maintained run by run, one run per load time, in load order.
 
     Each run filters on the stored high-water mark and upserts on ``trip_id``,
-    rewriting only the pickup dates it touches.  A run's batch is the raw
-    rows of the files loaded at that time, read through partition pruning on
-    the file.  The stored table lives in a fresh folder of this call, so the
-    result starts from an empty fact.  A full refresh builds it from all raw
-    rows in one run.
+    rewriting only the pickup dates it touches.  A run's batch is the raw rows
+    stamped with that load time, whether or not their file is listed as landed;
+    it is read through partition pruning on the file.  The stored table lives in
+    a fresh folder of this call, so the result starts from an empty fact.  A full
+    refresh builds it from all raw rows in one run.
     """
     p = pipeline(spark, base)
     raw = p.raw_trips
     wh = Warehouse(spark, new_run_dir(spark, "incremental"))
     if full_refresh:
-        return _apply_batch(wh, trips.fct_trips(p.stg_trips), full_refresh=True)
-    loads: dict = {}
-    ledger_rows = (
-        p.landed_files.where(F.col("table_name") == schemas.TRIPS_TABLE)
-        .select("loaded_at", "file_name")
-        .orderBy("loaded_at", "file_name")
-        .collect()
-    )
-    for r in ledger_rows:
-        loads.setdefault(r.loaded_at, []).append(r.file_name)
+        return refresh.apply_trip_batch(wh, trips.fct_trips(p.stg_trips), full_refresh=True)
+    loads = raw.groupBy("_load_timestamp").agg(F.collect_set("source_file").alias("files")).orderBy("_load_timestamp")
     result = None
-    for names in loads.values():
-        result = _apply_batch(wh, trips.fct_trips(trips.stg_trips(raw.where(F.col("source_file").isin(names)))))
+    for load in loads.toLocalIterator():
+        at = F.lit(load["_load_timestamp"]).cast("timestamp_ntz")
+        batch = raw.where(F.col("source_file").isin(load.files) & F.col("_load_timestamp").eqNullSafe(at))
+        result = refresh.apply_trip_batch(wh, trips.fct_trips(trips.stg_trips(batch)))
     return result if result is not None else p.fct_trips.limit(0)
 
 
@@ -737,21 +729,15 @@ def table_comparison_suite(spark: SparkSession, base: str) -> DataFrame:
 def full_refresh_run(spark: SparkSession, base: str) -> DataFrame:
     """Replace the incrementally kept fact in full and rebuild its readers; row counts before and after.
 
-    Both builds go to a fresh warehouse folder of this run.
+    The warehouse of this run is first brought to the state that the
+    incremental runs leave.
     """
     p = pipeline(spark, base)
     wh = Warehouse(spark, new_run_dir(spark, "full-refresh"))
-    readers = ["agg_daily_revenue_by_zone", *projects.DERIVED_TABLES]
     for name, frame in (("fct_weather_hourly", p.fct_weather_hourly), ("agg_daily_weather", p.agg_daily_weather)):
         wh.write(frame, name)
-    counts = []
-    for rows in (_incremental_fact(p), p.fct_trips):
-        fct = _apply_batch(wh, rows, full_refresh=True)
-        projects.write_trip_marts(wh, fct, p.taxi_zones)
-        projects.run_derived_project(wh)
-        counts.append({r.table_name: r.row_count for r in projects.row_counts(wh, ["fct_trips", *readers]).collect()})
-    before, after = counts
-    return spark.createDataFrame([(n, before[n], after[n]) for n in before], "table_name string, rows_before bigint, rows_after bigint")
+    projects.rebuild_from_fact(wh, refresh.apply_trip_batch(wh, _incremental_fact(p), full_refresh=True), p.taxi_zones)
+    return refresh.full_refresh(wh, p.fct_trips, p.taxi_zones)
 
 
 # --------------------------------------------------------------------------- scheduled run
@@ -762,9 +748,7 @@ def scheduled_refresh_run(spark: SparkSession, base: str, as_of=None) -> DataFra
 
     Without ``as_of`` the run's clock is the latest load time in the ledger.
     """
-    from cabcast.plans import refresh
-
-    p = pipeline(spark, base)
+    p = pipeline(spark, base).load()
     t = p.landed_files.agg(F.max("loaded_at").cast("string")).first()[0] if as_of is None else as_of
     run_wh = Warehouse(spark, new_run_dir(spark, "scheduled"))
     return refresh.scheduled_refresh_run(

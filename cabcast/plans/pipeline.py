@@ -21,9 +21,10 @@ from cabcast.sources.weather_load import WeatherLoad, parse_weather_lines
 class Pipeline:
     """Lazy models over the tables of one landing folder.
 
-    With a ``warehouse`` the raw tables are the stored ones: newly landed
-    files are loaded into them first, and staging reads the stored rows.
-    Without one, the raw tables are bound lazily from the landed rows.
+    With a ``warehouse`` the raw tables are the stored ones, and staging reads
+    the stored rows.  They are loaded if they never were; later :meth:`load`
+    brings in newly landed files, so that reports don't look at the landing area.
+    Without a warehouse, the raw tables are bound lazily from the landed rows.
     """
 
     def __init__(
@@ -56,6 +57,18 @@ class Pipeline:
         return landing.taxi_zones(self.spark, self.base)
 
     # Raw tables
+    def load(self) -> Pipeline:
+        """Load newly landed files of both feeds into the stored raw tables."""
+        self.load_trips()
+        self.load_weather()
+        return self
+
+    def load_trips(self) -> None:
+        raw_store.load_trips(self.warehouse, self.trip_records, self.landed_files)
+
+    def load_weather(self) -> None:
+        raw_store.load_weather(self.warehouse, self.weather_lines, self.landed_files)
+
     @cached_property
     def trip_load(self) -> TripLoad:
         return bind_trip_rows(self.trip_records, self.landed_files)
@@ -68,14 +81,16 @@ class Pipeline:
     def raw_trips(self) -> DataFrame:
         if self.warehouse is None:
             return self.trip_load.rows
-        raw_store.load_trips(self.warehouse, self.trip_records, self.landed_files)
+        if not raw_store.is_loaded(self.warehouse, raw_store.TRIPS):
+            self.load_trips()
         return raw_store.raw_trips(self.warehouse)
 
     @cached_property
     def raw_weather(self) -> DataFrame:
         if self.warehouse is None:
             return self.weather_load.rows
-        raw_store.load_weather(self.warehouse, self.weather_lines, self.landed_files)
+        if not raw_store.is_loaded(self.warehouse, raw_store.WEATHER):
+            self.load_weather()
         return raw_store.raw_weather(self.warehouse)
 
     def file_counts(self) -> list[DataFrame]:

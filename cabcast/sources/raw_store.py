@@ -1,17 +1,21 @@
 """Append-only raw tables with their quarantine, loaded once per landed file.
 
-Each raw table is stored partitioned by ``source_file``.  A load counts the
-landed rows of each file and compares them with the table's small load ledger.
+Each raw table is stored partitioned by ``source_file``.  A load first compares
+the landing area's listing (names, sizes and times) with that of the last load
+and reads nothing if they are equal.  Otherwise it counts the landed rows of
+each file and compares them with the table's small load ledger.
 It binds only rows of files that are new, have grown or landed again, listed
 as landed or not, and overwrites exactly those files' partitions (dynamic
 partition overwrite) before recording them in the ledger.  A load retried after a failure rewrites
 the same partitions, so no file is ever stored twice.  Loaded and rejected
-rows of a file are written by the same job.
+rows of a file are written by the same job, and their numbers are kept in the
+ledger, so that load reports need not read the raw tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,10 +52,40 @@ _LEDGER = T.StructType(
         T.StructField("file_name", T.StringType()),
         T.StructField("loaded_at", T.TimestampNTZType()),
         T.StructField("rows_landed", T.LongType()),
+        T.StructField("rows_loaded", T.LongType()),
+        T.StructField("rows_rejected", T.LongType()),
         T.StructField("recorded_at", T.TimestampType()),
     ]
 )
 
+_LISTING = "path string, modificationTime timestamp, length long"
+
+# What marks a stored row as rejected, per raw table.
+_REJECTED = {TRIPS: "_reject_column", WEATHER: "line"}
+
+
+def landing_listing(wh: Warehouse, landed: DataFrame) -> DataFrame:
+    """Path, time and size of the files that ``landed`` is read from; their contents are not read."""
+    files = landed.inputFiles()
+    if not files:
+        return wh.spark.createDataFrame([], _LISTING)
+    return wh.spark.read.format("binaryFile").load([unquote(f) for f in files]).select("path", "modificationTime", "length")
+
+
+def _unchanged(wh: Warehouse, name: str, listing: DataFrame) -> bool:
+    """Whether the landing area is as the last load of the table left it."""
+    seen = f"{name}__landing"
+    if not wh.exists(seen):
+        return False
+    last = wh.read(seen, _LISTING)
+    return listing.exceptAll(last).isEmpty() and last.exceptAll(listing).isEmpty()
+
+
+def _last_loads(wh: Warehouse, name: str) -> DataFrame:
+    """The newest ledger entry of each file."""
+    values = F.struct(*[f.name for f in _LEDGER.fields if f.name != "file_name"])
+    return wh.read(f"{name}__loaded_files", _LEDGER).groupBy("file_name").agg(F.max_by(values, "recorded_at").alias("last")).select("file_name", "last.*")
+
 
 def _load_new_files(
     wh: Warehouse,
@@ -64,17 +98,16 @@ def _load_new_files(
     stored: T.StructType,
 ) -> None:
     """Load the rows of ``landed`` whose file the ledger lacks or knows with another row count or time."""
-    ledger_name = f"{name}__loaded_files"
     listed = files.where(F.col("table_name") == table_name).groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
+    listing = landing_listing(wh, landed).unionAll(landing_listing(wh, files))
+    # Rows that are not read from files have no listing to go by.
+    if landed.inputFiles() and _unchanged(wh, name, listing):
+        return
+    listing = listing.checkpoint()
     counted = landed.groupBy(F.col(file_column).alias("file_name")).agg(F.count("*").alias("rows_landed"))
     pending = counted.join(listed, "file_name", "left").select("file_name", "loaded_at", "rows_landed")
-    if wh.exists(ledger_name):
-        last = (
-            wh.read(ledger_name, _LEDGER)
-            .groupBy("file_name")
-            .agg(F.max_by(F.struct("loaded_at", "rows_landed"), "recorded_at").alias("last"))
-            .select(F.col("file_name").alias("known"), "last.*")
-        )
+    if wh.exists(f"{name}__loaded_files"):
+        last = _last_loads(wh, name).withColumnRenamed("file_name", "known")
         same = (
             (pending.file_name == last.known)
             & pending.loaded_at.eqNullSafe(last.loaded_at)
@@ -83,11 +116,11 @@ def _load_new_files(
         pending = pending.join(last, same, "left_anti")
     # One row a file, fixed before the load so that the ledger records what was loaded.
     pending = pending.checkpoint()
-    if pending.isEmpty():
-        return
-    new = landed.join(pending.select(F.col("file_name").alias("_new_file")), F.col(file_column) == F.col("_new_file"), "left_semi")
-    store_rows(wh, name, build(new).select(*[f.name for f in stored.fields]))
-    record_loaded(wh, name, pending)
+    if not pending.isEmpty():
+        new = landed.join(pending.select(F.col("file_name").alias("_new_file")), F.col(file_column) == F.col("_new_file"), "left_semi")
+        store_rows(wh, name, build(new).select(*[f.name for f in stored.fields]))
+        record_loaded(wh, name, pending, stored)
+    listing.write.mode("overwrite").parquet(wh.path(f"{name}__landing"))
 
 
 def store_rows(wh: Warehouse, name: str, rows: DataFrame) -> None:
@@ -105,9 +138,21 @@ def store_rows(wh: Warehouse, name: str, rows: DataFrame) -> None:
     )
 
 
-def record_loaded(wh: Warehouse, name: str, files: DataFrame) -> None:
-    """Add ``file_name, loaded_at, rows_landed`` rows to the table's load ledger."""
-    files.select("file_name", "loaded_at", "rows_landed", F.current_timestamp().alias("recorded_at")).write.mode("append").parquet(wh.path(f"{name}__loaded_files"))
+def record_loaded(wh: Warehouse, name: str, files: DataFrame, stored: T.StructType) -> None:
+    """Add ``file_name, loaded_at, rows_landed`` rows to the ledger, with what the files' partitions now hold."""
+    bad = F.col(_REJECTED[name]).isNotNull()
+    written = (
+        wh.read(name, stored)
+        .join(files.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
+        .groupBy(F.col("source_file").alias("written"))
+        .agg(F.count_if(~bad).alias("rows_loaded"), F.count_if(bad).alias("rows_rejected"))
+    )
+    entries = files.join(written, F.col("file_name") == F.col("written"), "left").select(
+        "file_name", "loaded_at", "rows_landed",
+        *[F.coalesce(n, F.lit(0)).alias(n) for n in ("rows_loaded", "rows_rejected")],
+        F.current_timestamp().alias("recorded_at"),
+    )
+    entries.write.mode("append").parquet(wh.path(f"{name}__loaded_files"))
 
 
 def trip_stored_rows(checked: DataFrame) -> DataFrame:
@@ -187,13 +232,15 @@ def weather_quarantine(wh: Warehouse) -> DataFrame:
     )
 
 
+def is_loaded(wh: Warehouse, name: str) -> bool:
+    """Whether the raw table has been loaded before."""
+    return wh.exists(f"{name}__loaded_files")
+
+
 def file_counts(wh: Warehouse) -> list[DataFrame]:
-    """Loaded and rejected rows per stored file, for both raw tables."""
-    trips = _stored(wh, TRIPS, _TRIP_STORED)
-    bad_t = F.col("_reject_column").isNotNull()
-    weather = _stored(wh, WEATHER, _WEATHER_STORED)
-    bad_w = F.col("line").isNotNull()
+    """Loaded and rejected rows per stored file, for both raw tables, from their ledgers."""
     return [
-        trips.groupBy("source_file").agg(F.count_if(~bad_t).alias("rows_loaded"), F.count_if(bad_t).alias("rows_rejected")),
-        weather.groupBy("source_file").agg(F.count_if(~bad_w).alias("rows_loaded"), F.count_if(bad_w).alias("rows_rejected")),
+        _last_loads(wh, name).select(F.col("file_name").alias("source_file"), "rows_loaded", "rows_rejected")
+        for name in (TRIPS, WEATHER)
+        if is_loaded(wh, name)
     ]
