@@ -253,13 +253,17 @@ def check_fewer_rows_than(a: DataFrame, b: DataFrame, by: list[str]) -> DataFram
     return joined.select(*by, "count_a", "count_b", delta.alias("row_count_delta"))
 
 
+def _tagged(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows of both sides, so that one grouping compares them and reads each side once."""
+    return a.withColumn("_in_a", F.lit(True)).unionAll(b.withColumn("_in_a", F.lit(False)))
+
+
 def check_cardinality_equality(a: DataFrame, col_a: str, b: DataFrame, col_b: str) -> DataFrame:
     """(value, count) pairs found on one side only, tagged ``a_only`` / ``b_only``."""
-    ca = a.groupBy(F.col(col_a).alias("value")).agg(F.count(F.lit(1)).alias("n_records"))
-    cb = b.groupBy(F.col(col_b).alias("value")).agg(F.count(F.lit(1)).alias("n_records"))
-    return ca.subtract(cb).withColumn("which_side", F.lit("a_only")).unionByName(
-        cb.subtract(ca).withColumn("which_side", F.lit("b_only"))
-    )
+    both = _tagged(a.select(F.col(col_a).alias("value")), b.select(F.col(col_b).alias("value")))
+    counts = both.groupBy("value").agg(F.count_if("_in_a").alias("a_only"), F.count_if(~F.col("_in_a")).alias("b_only"))
+    sides = F.array(*[F.struct(F.col(side).alias("n_records"), F.lit(side).alias("which_side")) for side in ("a_only", "b_only")])
+    return counts.where("a_only != b_only").select("value", F.inline(sides)).where("n_records > 0")
 
 
 def check_equality(
@@ -287,11 +291,8 @@ def check_equality(
                 out.append(F.col(c))
         return df.select(*out)
 
-    pa, pb = prep(a), prep(b)
-    return (
-        pa.subtract(pb).select(F.lit("a_minus_b").alias("which_diff"), *cols)
-        .unionByName(pb.subtract(pa).select(F.lit("b_minus_a").alias("which_diff"), *cols))
-    )
+    one_sided = _tagged(prep(a), prep(b)).groupBy(*cols).agg(F.bool_and("_in_a").alias("_only_a"), F.bool_or("_in_a").alias("_any_a"))
+    return one_sided.where("_only_a or not _any_a").select(F.when(F.col("_only_a"), "a_minus_b").otherwise("b_minus_a").alias("which_diff"), *cols)
 
 
 def check_missing_days(df: DataFrame, col: str) -> DataFrame:

@@ -156,19 +156,25 @@ def union_by_pattern(
     database: str | None = None,
     exclude: list[str] | None = None,
     source_column: str = SOURCE_RELATION_COLUMN,
+    schema_pattern: str | None = None,
 ) -> DataFrame:
     """Union every catalog table whose name matches ``table_pattern`` (``%`` and ``_``
-    wildcards, case-insensitive), by column name, tagging each row with its table."""
-    regex = "^" + re.escape(table_pattern.lower()).replace("%", ".*").replace("_", ".") + "$"
+    wildcards, case-insensitive), by column name, tagging each row with its table.
+
+    Tables are looked for in one database, or in all those that match ``schema_pattern``.
+    """
+    matches = lambda pattern, name: re.fullmatch(re.escape(pattern).replace("%", ".*").replace("_", "."), name, re.IGNORECASE | re.DOTALL)
     skip = {e.lower() for e in exclude or []}
-    names = sorted(
-        t.name for t in spark.catalog.listTables(database)
-        if re.match(regex, t.name.lower()) and t.name.lower() not in skip
-    )
-    if not names:
+    schemas = [database] if schema_pattern is None else sorted(d.name for d in spark.catalog.listDatabases() if matches(schema_pattern, d.name))
+    found = {}
+    for schema in schemas:
+        for t in sorted(spark.catalog.listTables(schema), key=lambda t: t.name):
+            if matches(table_pattern, t.name) and t.name.lower() not in skip:
+                name = t.name if schema is None or schema_pattern is None else f"{schema}.{t.name}"
+                found[name] = spark.table(f"{schema}.{t.name}" if schema else t.name)
+    if not found:
         raise ValueError(f"no table matches {table_pattern!r}")
-    qualified = {n: spark.table(f"{database}.{n}" if database else n) for n in names}
-    return union_relations(qualified, source_column=source_column)
+    return union_relations(found, source_column=source_column)
 
 
 def select_star(df: DataFrame, exclude: list[str] | None = None, prefix: str = "", suffix: str = "") -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -740,6 +741,47 @@ def full_refresh_run(spark: SparkSession, base: str) -> DataFrame:
     return refresh.full_refresh(wh, p.fct_trips, p.taxi_zones)
 
 
+# --------------------------------------------------------------------------- publishing
+
+
+def data_product_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Publish every project's models, staging as views and marts as tables, and profile their columns."""
+    p = pipeline(spark, base)
+    wh = p.warehouse
+    views = {"stg_trips": wh.publish_view(p.stg_trips, "stg_trips"), "stg_weather": wh.publish_view(p.stg_weather, "stg_weather")}
+    models = {
+        "trips": ["stg_trips", *projects.run_trips_project(wh, p.raw_trips, p.taxi_zones)],
+        "weather": ["stg_weather", *projects.run_weather_project(wh, p.raw_weather)],
+        "derived": projects.run_derived_project(wh),
+    }
+    profiles = []
+    for project, names in models.items():
+        for name in names:
+            columns = FCT_TRIP_COLUMNS if name == "fct_trips" else None
+            about = [F.lit(project).alias("project"), F.lit(name).alias("model_name"), F.lit("view" if name in views else "table").alias("kind")]
+            profiles.append(reports.column_profile(wh.read_published(name, columns)).select(*about, "*"))
+    return reduce(DataFrame.unionAll, profiles)
+
+
+def station_climate_months(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly climate of every station, from the tables that each station has in a schema of its own."""
+    stg = weather.stg_weather(pipeline(spark, base).raw_weather, station_id=None).where("station_id is not null")
+    readings = weather.fct_weather_hourly(stg, latest_per_hour=True)
+    folder = new_run_dir(spark, "stations")
+    run = f"stations_{folder[-12:]}"
+    # A station's schema is named by its id's digest, as ids may hold any sign.
+    readings.withColumn("schema", F.sha1(F.col("station_id").cast("binary"))).write.partitionBy("schema").parquet(folder)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in readings.schema.fields)
+    for station in spark.read.parquet(folder).select("schema").distinct().toLocalIterator():
+        schema = f"{run}_{station.schema}"
+        spark.sql(f"create database {schema} location '{folder}/_schemas/{schema}'")
+        spark.sql(f"create table {schema}.hourly_readings ({columns}) using parquet location '{folder}/schema={station.schema}'")
+    if not any(d.name.startswith(run) for d in spark.catalog.listDatabases()):
+        return reports.station_months(readings, weather.DEFAULT_STATION)  # no station has a reading
+    found = tables.union_by_pattern(spark, "hourly_readings", schema_pattern=f"{run}_%")
+    return reports.station_months(found, weather.DEFAULT_STATION)
+
+
 # --------------------------------------------------------------------------- scheduled run
 
 

@@ -231,9 +231,41 @@ def refund_register(trips: DataFrame, relation: str) -> DataFrame:
     return trips.where("total_amount < 0").groupBy(*keys, *money).agg(_count().alias("n_rows"))
 
 
+def station_months(readings: DataFrame, reference_station: str) -> DataFrame:
+    """Monthly climate of each station from its hourly readings, and how much warmer it is than a reference station.
+
+    The gap is taken over the hours in which both have a temperature.
+    """
+    usual = readings.where(F.col("station_id") == reference_station).select(F.col("observation_hour").alias("usual_hour"), F.col("temperature_f").alias("usual_f"))
+    both = readings.join(usual, F.col("observation_hour") == F.col("usual_hour"), "left")
+    days_with = lambda code: F.count_distinct(F.when(F.col("weather_type").contains(code), F.to_date("observation_hour")))
+    return both.groupBy("station_id", F.trunc(F.to_date("observation_hour"), "month").alias("month_start")).agg(
+        _count().alias("observed_hours"),
+        *[how("temperature_f").alias(f"{name}_temp_f") for name, how in (("avg", F.avg), ("min", F.min), ("max", F.max))],
+        F.coalesce(F.sum("precipitation_in"), F.lit(0.0)).alias("total_precip_in"),
+        *[days_with(code).alias(f"{name}_days") for name, code in (("rain", "RA"), ("snow", "SN"), ("mist", "BR"))],
+        F.avg(F.col("temperature_f") - F.col("usual_f")).alias("temp_gap_f"),
+    )
+
+
 # --------------------------------------------------------------------------- data quality
 
 
+def column_profile(df: DataFrame) -> DataFrame:
+    """``column_name, row_count, null_count, distinct_count`` of every column, from one pass.
+
+    Distinct values are estimated with a standard error of one percent.
+    """
+    numbers = [(F.count_if(F.col(c).isNull()), F.approx_count_distinct(c, 0.01)) for c in df.columns]
+    counts = df.agg(_count().alias("n"), *[f.alias(f"{kind}_{i}") for i, pair in enumerate(numbers) for kind, f in zip(("nulls", "values"), pair, strict=True)])
+    rows = [
+        F.struct(F.lit(c).alias("column_name"), F.col("n").alias("row_count"), F.col(f"nulls_{i}").alias("null_count"), F.col(f"values_{i}").alias("distinct_count"))
+        for i, c in enumerate(df.columns)
+    ]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+
 def _scored(name: str, rows: DataFrame, failures: Column) -> DataFrame:
     return rows.agg(F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures")).select(
         F.lit(name).alias("check_name"), "failures", F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status")

@@ -79,3 +79,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     if not path_exists(spark, path):
         return None
     return "\n".join(r.value for r in spark.read.text(path).collect())
+
+
+def finished_builds(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` that Spark has finished writing, in order."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getParent().getName() for status in fs.globStatus(hpath) or [])
