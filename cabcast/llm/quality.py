@@ -94,13 +94,17 @@ def _with_repeats(measured: DataFrame) -> DataFrame:
     """Adds ``n_repeat_words``: words within a three-word window that occurs twice or more.
 
     A window is one number: its place in the low bits, as many as the text needs,
-    and its hash in the others. Sorted, equal windows are neighbours.
+    and its hash in the others. Sorted, equal windows are neighbours. In long texts
+    few bits are left for the hash, so those found are compared again by whole hashes.
     """
     shift = lambda way, x: F.call_function(f"shift{way}", x, F.col("place_bits"))
     hashed = F.transform(
         F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))),
         lambda w, i: F.coalesce(shift("left", F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))) + i, F.lit(0).cast("long")),
     )
+    word = lambda i: F.get("words", i.cast("int"))
+    whole = lambda i: F.struct(F.xxhash64(word(i), word(i + 1), word(i + 2)).alias("hash"), i.alias("place"))
+    equal = lambda x, i: (x.hash == F.get("starts", i + 1).hash) | (x.hash == F.get("starts", i - 1).hash)
     near = lambda x, y: shift("right", x.bitwiseXOR(y)) == 0
     same = F.filter("windows", lambda x, i: near(x, F.get("windows", i + 1)) | near(x, F.get("windows", i - 1)))
     places = F.transform("starts", lambda x: x.bitwiseAND(shift("left", F.lit(1).cast("long")) - 1))
@@ -110,7 +114,10 @@ def _with_repeats(measured: DataFrame) -> DataFrame:
         .withColumn("windows", hashed)
         .withColumn("windows", F.sort_array("windows"))
         .withColumn("starts", same)
-        .withColumn("starts", F.sort_array(places))
+        .withColumn("starts", F.transform(places, whole))
+        .withColumn("starts", F.sort_array("starts"))
+        .withColumn("starts", F.filter("starts", equal))
+        .withColumn("starts", F.sort_array(F.transform("starts", lambda x: x.place)))
         .withColumn("n_repeat_words", F.aggregate(new, F.lit(0).cast("long"), lambda a, b: a + b))
     )
 
