@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from cabcast.llm.shared import as_rows
+from cabcast.llm.shared import as_rows, stored
 
 SEED_WORDS = 2
 #: Shorter items can't tell a copy from chance.
@@ -223,7 +223,10 @@ def _search(docs: DataFrame, block: list, min_score: float, schema: str) -> Data
 
 
 def without_benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that contain no test item; rows without a ``doc_id`` stay."""
-    leaked = benchmark_copies(docs, benchmark).select("doc_id").distinct()
-    rows = as_rows(docs).withColumn("doc_id", F.col("row.doc_id"))
-    return rows.join(leaked, "doc_id", "left_anti").select("row.*")
+    """The rows of ``docs`` that contain no test item.
+
+    Each row is judged by its own text, whether its ``doc_id`` is null or shared.
+    """
+    rows = stored(as_rows(docs).withColumn("key", F.monotonically_increasing_id()), "keyed-texts")
+    leaked = benchmark_copies(rows.select(F.col("key").alias("doc_id"), "row.text"), benchmark).select(F.col("doc_id").alias("key"))
+    return rows.join(leaked, "key", "left_anti").select("row.*")
