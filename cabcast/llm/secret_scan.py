@@ -37,20 +37,27 @@ _AROUND = 48
 _CONTEXT = re.compile(r"[A-Za-z]+|[=:]")
 _ASSIGNMENT = re.compile(r"[=:]+>?[ \t]{0,8}")
 _LEAST_VALUE = 8
-#: A quoted value, or one up to white space, a quote or the next assignment; of a very long one, the beginning.
+#: Assignments within a value of this length are part of it; looking at each would take too long.
+_LONG_VALUE = 512
+#: A quoted value, or one up to white space, a quote or the next assignment.
 _VALUE = re.compile(
-    rf"""(["'`])((?:\\.|(?!\1)[^\\\n]){{{_LEAST_VALUE},512}}+)\1|["'`]?((?:(?![;&,][\w .-]{{0,30}}[=:])[^\s"'`]){{{_LEAST_VALUE},512}}+)"""
+    rf"""(["'`])((?:\\.|(?!\1)[^\\\n]){{{_LEAST_VALUE},}}+)\1|["'`]?((?:(?![;&,][\w .-]{{0,30}}[=:])[^\s"'`]){{{_LEAST_VALUE},}}+)"""
 )
 
 
 def _assigned_values(text: str) -> Iterator[tuple[int, int, str]]:
     """``start, end, before`` of the values that are assigned to a telling word."""
+    long_until = 0
     for sign in _ASSIGNMENT.finditer(text):
+        if sign.start() < long_until:
+            continue
         name = "".join(_CONTEXT.findall(text, max(0, sign.start() - _AROUND), sign.start())[-1:]).lower()
         if name in TELLING_WORDS and (m := _VALUE.match(text, sign.end())):
             start, end = m.span(2 if m[2] else 3)
             if not m[2]:  # signs that end a clause rather than the value
                 end = max(start + _LEAST_VALUE, start + len(m[3].rstrip(".,;)")))
+            if end - start >= _LONG_VALUE:
+                long_until = end
             yield start, end, f"{name} {'=' if '=' in sign[0] else ':'}"
 
 
@@ -114,12 +121,17 @@ def train_forest(labelled: DataFrame, dictionary: Sequence[str] = DICTIONARY, ma
     """A forest fitted to labelled findings: the columns of :func:`findings` and ``secret``, 0 or 1.
 
     Of more than ``max_labelled`` rows, those with the smallest hashes are used.
+    Without rows of either label, findings get the score of the other one; without any rows, 0.
     """
     features = _features(dictionary)
     sample = labelled.where("finding is not null and secret is not null").orderBy(F.xxhash64("finding", "before", "after"), "finding").limit(max_labelled)
     rows = sample.select(F.col("secret").cast("double").alias("label"), *[c.alias(n) for n, c in features.items()])
-    share = rows.agg(F.avg("label")).first()[0] or 0.5  # both classes weigh the same
-    rows = rows.withColumn("weight", F.when(F.col("label") == 1, 1 - share).otherwise(share) + 1e-6)
+    share = rows.agg(F.avg("label")).first()[0]
+    if share in (None, 0, 1):  # a forest needs both labels: one row each, of which one has no weight
+        only = [(float(label), 1.0 if label == (share or 0) else 0.0) for label in (0, 1)]
+        rows = labelled.sparkSession.createDataFrame(only, "label double, weight double").select("*", *[F.lit(0.0).alias(n) for n in features])
+    else:  # both classes weigh the same
+        rows = rows.withColumn("weight", F.when(F.col("label") == 1, 1 - share).otherwise(share) + 1e-6)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     forest = RandomForestClassifier(numTrees=40, maxDepth=8, featureSubsetStrategy="onethird", weightCol="weight", seed=5)
     return PipelineModel([assembler, forest.fit(assembler.transform(rows))])
