@@ -254,9 +254,11 @@ def station_months(readings: DataFrame, reference_station: str) -> DataFrame:
 def column_profile(df: DataFrame) -> DataFrame:
     """``column_name, row_count, null_count, distinct_count`` of every column, from one pass.
 
-    Distinct values are estimated with a standard error of one percent.
+    Distinct values are estimated with a standard error of one percent. The
+    sketches are single binary values, so wide tables keep a short plan.
     """
-    numbers = [(F.count_if(F.col(c).isNull()), F.approx_count_distinct(c, 0.01)) for c in df.columns]
+    distinct = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), 14))
+    numbers = [(F.count_if(F.col(c).isNull()), distinct(c)) for c in df.columns]
     counts = df.agg(_count().alias("n"), *[f.alias(f"{kind}_{i}") for i, pair in enumerate(numbers) for kind, f in zip(("nulls", "values"), pair, strict=True)])
     rows = [
         F.struct(F.lit(c).alias("column_name"), F.col("n").alias("row_count"), F.col(f"nulls_{i}").alias("null_count"), F.col(f"values_{i}").alias("distinct_count"))

@@ -57,3 +57,9 @@ def test_station_tables_are_found_across_schemas(spark, data_dir):
     assert {r.station_id for r in found.collect()} == {r[0] for r in p.raw_weather.select("station").where("station is not null").distinct().collect()}
     own = jobs.dedupe_weather_readings(spark, data_dir)
     assert found.where("station_id = 'USW00014732'").agg(F.sum("observed_hours")).first()[0] == own.count()
+
+
+def test_profile_of_few_rows_and_of_none(spark):
+    df = spark.createDataFrame([(1, "a", 0.0), (1, "A", -0.0), (None, "a ", None)], "n int, s string, d double")
+    assert [tuple(r) for r in reports.column_profile(df).collect()] == [("n", 3, 1, 1), ("s", 3, 0, 3), ("d", 3, 1, 1)]
+    assert [tuple(r) for r in reports.column_profile(df.where("n > 1")).collect()] == [("n", 0, 0, 0), ("s", 0, 0, 0), ("d", 0, 0, 0)]
