@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 #: Split pattern of the vocabularies in tiktoken's rank format.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_CHARACTERS = 1 << 14
-_LEAF_TOKENS = 1 << 14
+#: Longest text that is encoded at once. Most documents are longer and get halved; still shorter leaves cost more than they split.
+LEAF_CHARACTERS = 1 << 9
+_LEAF_TOKENS = 1 << 7
 _BORDER = re.compile(r"(?<=\S)(?<![\x1c-\x1f])[ \n]")
 #: Runs of white space that the split pattern's matcher would run out of stack on.
 _LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{4096,}")
