@@ -99,14 +99,17 @@ def _filed(texts: list[bytes], length: int) -> list[np.ndarray]:
             start, windows, piece, own = _segments(buffer, ends, length)
             part = np.searchsorted(ends, start, side="right")
             found.append((rows[part], start - np.concatenate([[0], ends])[part] + offsets[part], windows, piece, own))
-    if not found:
+    if not any(len(f[0]) for f in found):
         return [np.empty(0, np.int64)] * 5 + [np.empty(0, bool)]
     row, start, windows, piece, own = map(np.concatenate, zip(*found, strict=True))
     _, first, which, count = np.unique(own, return_index=True, return_inverse=True, return_counts=True)
     again = count[which] > 1
     settled = again & (first[which] != np.arange(len(own)))  # one of the copies still meets the other batches
     piece[settled] = _mix(own[settled] + np.flatnonzero(settled).astype(np.uint64))
-    return [row, start, windows, piece.view(np.int64), own.view(np.int64), again]
+    # Settled neighbours become one row: a text of one character is a few rows, not one for each byte.
+    follows = settled[1:] & settled[:-1] & (row[1:] == row[:-1]) & (start[1:] == start[:-1] + windows[:-1])
+    head = np.flatnonzero(np.concatenate([[True], ~follows]))
+    return [row[head], start[head], np.add.reduceat(windows, head), piece[head].view(np.int64), own[head].view(np.int64), again[head]]
 
 
 def _texts(docs: DataFrame) -> DataFrame:

@@ -58,6 +58,15 @@ def test_repeats_equal_a_search_of_all_windows(docs, pool_bytes):
     assert repeats.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_long_runs_of_one_character_are_few_rows(spark):
+    texts = [" " * 100_000, "ab" * 30_000 + _text(6, 90), "x" * 150, "y" * 199 + "z", _text(6, 90)]
+    assert len(repeats._filed([t.encode() for t in texts[:2]], 200)[0]) < 500
+    assert len(repeats._filed([b"x" * 150, b"y" * 150], 200)[0]) == 0
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(1)
+    found = repeats.without_repeats(rows).orderBy("doc_id").collect()
+    assert [bytes(r.kept) for r in found] == _removed([t.encode() for t in texts], 200)
+
+
 def test_many_hashes_at_once_equal_the_library():
     data = np.random.default_rng(3).integers(0, 256, 5000, dtype=np.uint8).tobytes()
     sizes = np.arange(200) % 50
