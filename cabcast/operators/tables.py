@@ -30,23 +30,33 @@ def greatest_first(cols: list[str]) -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in cols]
 
 
-_DATEPARTS = {"day": (1, 0), "hour": (0, 1)}
+_FIXED_STEPS = {
+    "second": dt.timedelta(seconds=1), "minute": dt.timedelta(minutes=1), "hour": dt.timedelta(hours=1),
+    "day": dt.timedelta(days=1), "week": dt.timedelta(weeks=1),
+}
+_MONTH_STEPS = {"month": 1, "quarter": 3, "year": 12}
 
 
 def date_spine(spark: SparkSession, datepart: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """One ``date_<part>`` row per period from ``start`` (included) to ``end`` (excluded).
 
-    Built from ``spark.range``, so the spine is generated in parallel.
+    Periods are counted from ``start``, from seconds to years. A month without
+    the day of ``start`` gets its last day. Built from ``spark.range``, so the
+    spine is generated in parallel.
     """
-    if datepart not in _DATEPARTS:
-        raise ValueError(f"datepart must be one of {sorted(_DATEPARTS)}")
-    step = dt.timedelta(days=1) if datepart == "day" else dt.timedelta(hours=1)
-    n = max(0, -(-int((end - start) / dt.timedelta(seconds=1)) // int(step.total_seconds())))
-    days, hours = _DATEPARTS[datepart]
-    origin = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
     k = F.col("id").cast("int")
-    value = origin + F.make_dt_interval(k * days, k * hours, F.lit(0), F.lit(0))
-    return spark.range(n).select(value.alias(f"date_{datepart}"))
+    if datepart in _FIXED_STEPS:
+        step = _FIXED_STEPS[datepart]
+        n = -(-(end - start) // step)
+        offset = F.make_dt_interval(k * step.days, F.lit(0), F.lit(0), k * F.lit(step.seconds).cast("decimal(18,6)"))
+    elif datepart in _MONTH_STEPS:
+        months = _MONTH_STEPS[datepart]
+        n = ((end.year - start.year) * 12 + end.month - start.month) // months + 1
+        offset = F.make_ym_interval(F.lit(0), k * months)
+    else:
+        raise ValueError(f"datepart must be one of {sorted(_FIXED_STEPS | _MONTH_STEPS)}")
+    origin, last = (F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (start, end))
+    return spark.range(max(0, n)).select((origin + offset).alias(f"date_{datepart}")).where(F.col(f"date_{datepart}") < last)
 
 
 def generate_series(spark: SparkSession, n: int) -> DataFrame:
@@ -67,17 +77,27 @@ def pivot_values(
     prefix: str = "",
     suffix: str = "",
     names: list[str] | None = None,
+    cmp: str = "=",
+    distinct: bool = False,
 ) -> DataFrame:
     """One conditional aggregate per value: ``agg(when(col == v, then).otherwise(else))``.
 
     Unlike ``groupBy().pivot()``, a value absent from a group gives ``else``
-    (0 by default) instead of NULL.
+    (0 by default) instead of NULL. ``cmp`` compares the column with the value
+    in another way, such as ``>=`` or ``like``. With ``distinct``, equal values
+    count once; ``then_value`` may be a column.
     """
     return df.groupBy(*by).agg(
-        *pivot_aggregates(col, values, agg, then_value, else_value, prefix, suffix, names)
+        *pivot_aggregates(col, values, agg, then_value, else_value, prefix, suffix, names, cmp, distinct)
     )
 
 
+_COMPARISONS = {
+    "=": Column.__eq__, "!=": Column.__ne__, "<": Column.__lt__, "<=": Column.__le__, ">": Column.__gt__, ">=": Column.__ge__,
+    "like": F.like, "ilike": F.ilike,
+}
+
+
 def pivot_aggregates(
     col: str,
     values: list,
@@ -87,13 +107,16 @@ def pivot_aggregates(
     prefix: str = "",
     suffix: str = "",
     names: list[str] | None = None,
+    cmp: str = "=",
+    distinct: bool = False,
 ) -> list[Column]:
     """The conditional aggregates of ``pivot_values``, to combine with other aggregates."""
-    fn = getattr(F, agg)
+    fn = getattr(F, f"{agg}_distinct" if distinct and agg in ("count", "sum") else agg)
+    holds = _COMPARISONS[cmp]
     out = []
     for i, v in enumerate(values):
         name = names[i] if names else f"{prefix}{v}{suffix}"
-        out.append(fn(F.when(F.col(col) == F.lit(v), F.lit(then_value)).otherwise(F.lit(else_value))).alias(name))
+        out.append(fn(F.when(holds(F.col(col), F.lit(v)), F.lit(then_value)).otherwise(F.lit(else_value))).alias(name))
     return out
 
 
@@ -120,23 +143,28 @@ def union_relations(
     source_column: str = SOURCE_RELATION_COLUMN,
     include: list[str] | None = None,
     exclude: list[str] | None = None,
+    column_override: dict[str, str] | None = None,
+    where: Column | str | None = None,
 ) -> DataFrame:
     """Union all rows by column name; missing columns are NULL; the first-seen type wins.
 
     Each row is tagged with the name of the relation it came from.
+    ``column_override`` names other types for some columns. ``where`` is applied
+    to every relation as it is, before the union.
     """
     if include and exclude:
         raise ValueError("give include or exclude, not both")
-    columns: dict[str, T.DataType] = {}
+    columns: dict[str, T.DataType | str] = {}
     for df in named.values():
         for f in df.schema.fields:
             columns.setdefault(f.name.lower(), f.dataType)
+    columns |= {name.lower(): kind for name, kind in (column_override or {}).items() if name.lower() in columns}
     keep = [c for c in columns if (not include or c in include) and c not in set(exclude or [])]
     parts = []
     for rel, df in named.items():
         lower = {f.name.lower(): f.name for f in df.schema.fields}
         parts.append(
-            df.select(
+            (df if where is None else df.where(where)).select(
                 *[
                     (F.col(f"`{lower[c]}`") if c in lower else F.lit(None)).cast(columns[c]).alias(c)
                     for c in keep
@@ -183,15 +211,30 @@ def select_star(df: DataFrame, exclude: list[str] | None = None, prefix: str = "
     return df.select(*[F.col(f"`{c}`").alias(f"{prefix}{c}{suffix}") for c in df.columns if c.lower() not in ex])
 
 
-def column_values(df: DataFrame, col: str, max_records: int | None = None) -> DataFrame:
+def column_values(
+    df: DataFrame,
+    col: str,
+    max_records: int | None = None,
+    where: Column | str | None = None,
+    order_by: Column | None = None,
+    default: list | None = None,
+) -> DataFrame:
     """Distinct values with counts, most frequent first (ties by value, NULL last).
 
-    ``value_rank`` is a global rank over the distinct values, which are few
-    by nature (codes of a column), not over the rows.
+    ``order_by`` is another aggregate to rank the values by, greatest first.
+    If no row meets ``where``, the ``default`` values are returned in their
+    order, with counts of 0. ``value_rank`` is a global rank over the distinct
+    values, which are few by nature (codes of a column), not over the rows.
     """
-    counts = df.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n_records"))
-    w = Window.orderBy(F.desc("n_records"), F.asc_nulls_last("value"))
-    ranked = counts.withColumn("value_rank", F.row_number().over(w).cast("bigint"))
+    rows = df if where is None else df.where(where)
+    if default is not None and rows.isEmpty():
+        kind = df.select(F.col(col)).schema[0].dataType.simpleString()
+        ranked = df.sparkSession.createDataFrame([(v, 0, i) for i, v in enumerate(default, 1)], f"value {kind}, n_records long, value_rank long")
+    else:
+        n = F.count(F.lit(1))
+        counts = rows.groupBy(F.col(col).alias("value")).agg(n.alias("n_records"), (n if order_by is None else order_by).alias("_order"))
+        w = Window.orderBy(F.desc_nulls_last("_order"), F.desc("n_records"), F.asc_nulls_last("value"))
+        ranked = counts.select("value", "n_records", F.row_number().over(w).cast("bigint").alias("value_rank"))
     if max_records is not None:
         ranked = ranked.where(F.col("value_rank") <= max_records)
     return ranked

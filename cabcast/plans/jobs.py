@@ -665,6 +665,16 @@ def zone_flows(spark: SparkSession, base: str) -> DataFrame:
     return reports.zone_flows(p.fct_trips, p.dim_pickup_zones)
 
 
+def zone_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Different destinations of each pickup zone within 2, 5, 10 and 20 miles."""
+    return reports.zone_reach(pipeline(spark, base).fct_trips)
+
+
+def surcharge_statement(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly statement of the taxes and surcharges that each vendor collected for others."""
+    return reports.surcharge_statement(pipeline(spark, base).stg_trips)
+
+
 def demand_by_calendar_period(spark: SparkSession, base: str) -> DataFrame:
     """Trips, revenue and weather per week, month, quarter and year."""
     p = pipeline(spark, base)

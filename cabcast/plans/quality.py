@@ -1,8 +1,8 @@
 """Declared data tests of the three domains, run as one report per suite.
 
 A suite is a list of named checks, each a DataFrame of violations.  The
-report counts the violations of every check in one Spark job (a union of
-small aggregates) and keeps the offending rows of failing checks in side
+report counts the violations of every check in one Spark job. The checks of
+single rows share one pass over each table. The report keeps the offending rows of failing checks in side
 tables, the way a test run stores its failures.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,13 @@ class Check:
     violations: DataFrame
     warn_after: int | None = None
     error_after: int = 0
+    table: DataFrame | None = None
+    failing: Column | None = None
+
+    @classmethod
+    def of_rows(cls, name: str, df: DataFrame, failing: Column, **limits) -> "Check":
+        """A check that single rows fail; all those on one DataFrame are counted together."""
+        return cls(name, df.where(failing), table=df, failing=failing, **limits)
 
     @classmethod
     def on(cls, name: str, df: DataFrame, rule: Callable[[DataFrame], DataFrame], where: Column | str | None = None, **limits) -> "Check":
@@ -50,13 +58,13 @@ def trips_suite(stg: DataFrame, fct: DataFrame, dim: DataFrame, daily: DataFrame
         ("agg_daily_revenue_by_zone", daily, "trip_date"), ("agg_daily_revenue_by_zone", daily, "zone_id"),
         ("agg_daily_revenue_by_zone", daily, "trip_count"),
     ]
-    out = [Check(f"not_null:{m}.{c}", checks.check_not_null(df, c)) for m, df, c in nn]
+    out = [Check.of_rows(f"not_null:{m}.{c}", df, F.col(c).isNull()) for m, df, c in nn]
     out += [
         Check("unique:stg_trips.trip_id", checks.check_unique(stg, "trip_id")),
         Check("unique:fct_trips.trip_id", checks.check_unique(fct, "trip_id")),
         Check("unique:dim_pickup_zones.zone_id", checks.check_unique(dim, "zone_id")),
         Check("accepted_values:fct_trips.payment_type", checks.check_accepted_values(fct, "payment_type", PAYMENT_TYPES)),
-        Check("expression:fct_trips.fare_amount", checks.check_expression(fct, ">= 0", col="fare_amount")),
+        Check.of_rows("expression:fct_trips.fare_amount", fct, F.col("fare_amount") < 0),
         Check(
             "relationships:fct_trips.pickup_location_id",
             checks.check_relationships(fct, "pickup_location_id", dim, "zone_id"),
@@ -74,7 +82,7 @@ def weather_suite(stg: DataFrame, hourly: DataFrame, stations: DataFrame, daily:
         ("agg_daily_weather", daily, "weather_date"), ("agg_daily_weather", daily, "station_id"),
         ("agg_daily_weather", daily, "avg_temp_f"),
     ]
-    out = [Check(f"not_null:{m}.{c}", checks.check_not_null(df, c)) for m, df, c in nn]
+    out = [Check.of_rows(f"not_null:{m}.{c}", df, F.col(c).isNull()) for m, df, c in nn]
     lo, hi = TEMPERATURE_RANGE_F
     out += [
         Check("unique:dim_weather_stations.station_id", checks.check_unique(stations, "station_id")),
@@ -82,7 +90,7 @@ def weather_suite(stg: DataFrame, hourly: DataFrame, stations: DataFrame, daily:
             "unique_combination:fct_weather_hourly.station_id+observation_hour",
             checks.check_unique_combination(hourly, ["station_id", "observation_hour"]),
         ),
-        Check("accepted_range:fct_weather_hourly.temperature_f", checks.check_accepted_range(hourly, "temperature_f", lo, hi)),
+        Check.of_rows("accepted_range:fct_weather_hourly.temperature_f", hourly, ~F.col("temperature_f").between(lo, hi)),
     ]
     return out
 
@@ -98,7 +106,7 @@ def derived_suite(demand: DataFrame, hourly: DataFrame, detail: DataFrame) -> li
         ("mart_trip_weather_detail", detail, "trip_id"), ("mart_trip_weather_detail", detail, "trip_date"),
         ("mart_trip_weather_detail", detail, "weather_category"),
     ]
-    out = [Check(f"not_null:{m}.{c}", checks.check_not_null(df, c)) for m, df, c in nn]
+    out = [Check.of_rows(f"not_null:{m}.{c}", df, F.col(c).isNull()) for m, df, c in nn]
     out += [
         Check("unique:mart_hourly_demand_vs_temperature.trip_hour", checks.check_unique(hourly, "trip_hour")),
         Check("unique:mart_trip_weather_detail.trip_id", checks.check_unique(detail, "trip_id")),
@@ -112,22 +120,25 @@ def derived_suite(demand: DataFrame, hourly: DataFrame, detail: DataFrame) -> li
 
 
 def failure_counts(suite: list[Check]) -> DataFrame:
-    """``check_name, failures, status`` for every check, in one job."""
-    parts = []
+    """``check_name, failures, status`` for every check, in one job with one pass over each table for its row checks."""
+    by_table: dict[int, list[Check]] = {}
     for c in suite:
-        n = F.count(F.lit(1))
+        by_table.setdefault(id(c.violations if c.table is None else c.table), []).append(c)
+    return reduce(DataFrame.unionByName, map(_counted_together, by_table.values()))
+
+
+def _counted_together(group: list[Check]) -> DataFrame:
+    """The counts of checks that read the same DataFrame."""
+    table = group[0].violations if group[0].table is None else group[0].table
+    counts = [F.count(F.lit(1)) if c.failing is None else F.count_if(c.failing) for c in group]
+    rows = []
+    for i, c in enumerate(group):
+        n = F.col(f"n{i}")
         status = F.when(n > c.error_after, "fail")
         if c.warn_after is not None:
             status = status.when(n > c.warn_after, "warn")
-        parts.append(
-            c.violations.agg(n.alias("failures"), status.otherwise("pass").alias("status")).select(
-                F.lit(c.name).alias("check_name"), "failures", "status"
-            )
-        )
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report.select("check_name", F.col("failures").cast("bigint"), "status")
+        rows.append(F.struct(F.lit(c.name).alias("check_name"), n.cast("bigint").alias("failures"), status.otherwise("pass").alias("status")))
+    return table.agg(*[n.alias(f"n{i}") for i, n in enumerate(counts)]).select(F.inline(F.array(*rows)))
 
 
 def run_suite(suite: list[Check], wh: Warehouse, name: str) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cabcast.functions.numbers import haversine
-from cabcast.functions.time import epoch_micros, trunc_hour
+from cabcast.functions.time import epoch_micros, trunc_hour, trunc_month
 from cabcast.operators import checks
-from cabcast.operators.tables import date_spine
+from cabcast.operators.tables import date_spine, pivot_values
 from cabcast.plans.quality import PAYMENT_TYPES
 from cabcast.session import bounded_broadcast
 from cabcast.sources import ledger, schemas
@@ -251,6 +251,48 @@ def station_months(readings: DataFrame, reference_station: str) -> DataFrame:
 # --------------------------------------------------------------------------- data quality
 
 
+#: Taxes and surcharges that a vendor collects for others.
+COLLECTED_FEES = ["mta_tax", "improvement_surcharge", "congestion_surcharge", "airport_fee", "cbd_congestion_fee"]
+
+
+def surcharge_statement(stg: DataFrame) -> DataFrame:
+    """Exact amounts of the fees that each vendor collected for others, per month of pickup.
+
+    Rows that differ in nothing but their load time were delivered twice and
+    count once. Amounts are rounded to cents before they are added up, and refunds
+    reduce what is due. Fees without any amount in a month have no row.
+    """
+    trips = stg.dropDuplicates([c for c in stg.columns if c != "_load_timestamp"])
+    cents = trips.select(
+        F.to_date(trunc_month("pickup_datetime")).alias("month_start"), "vendor_id",
+        *[F.col(fee).try_cast("decimal(18,2)").alias(fee) for fee in COLLECTED_FEES],
+    )
+    sums = [f.alias(f"{kind}_{fee}") for fee in COLLECTED_FEES for kind, f in (
+        ("charged", F.count_if(F.col(fee) > 0)), ("refunded", F.count_if(F.col(fee) < 0)), ("due", F.sum(fee).cast("decimal(18,2)")),
+    )]
+    rows = [
+        F.struct(
+            F.lit(fee).alias("fee_name"), F.col(f"charged_{fee}").alias("charged_trips"),
+            F.col(f"refunded_{fee}").alias("refunded_trips"), F.col(f"due_{fee}").alias("amount_due"),
+        )
+        for fee in COLLECTED_FEES
+    ]
+    statement = cents.groupBy("month_start", "vendor_id").agg(*sums).select("month_start", "vendor_id", F.inline(F.array(*rows)))
+    return statement.where("charged_trips + refunded_trips > 0")
+
+
+#: Trip lengths in miles up to which a zone's destinations are counted.
+REACH_MILES = [2, 5, 10, 20]
+
+
+def zone_reach(fct: DataFrame) -> DataFrame:
+    """How many different zones the trips from each pickup zone reach within some distances."""
+    return pivot_values(
+        fct, ["pickup_location_id"], "trip_distance", REACH_MILES, agg="count", then_value=F.col("dropoff_location_id"),
+        else_value=None, names=[f"zones_within_{m}_miles" for m in REACH_MILES], cmp="<=", distinct=True,
+    )
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """``column_name, row_count, null_count, distinct_count`` of every column, from one pass.
 

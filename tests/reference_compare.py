@@ -71,7 +71,7 @@ def diff(spark_rows, duck_rows, limit: int = 3) -> str:
 # Spark type names and the DuckDB names of the same types.
 TYPE_NAMES = {
     "bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP",
-    "date": "DATE", "int": "INTEGER", "boolean": "BOOLEAN",
+    "date": "DATE", "int": "INTEGER", "boolean": "BOOLEAN", "decimal(18,2)": "DECIMAL(18,2)",
 }
 
 

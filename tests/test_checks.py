@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from cabcast.functions.time import add_hours, trunc_month
 from cabcast.operators import checks, tables
+from cabcast.plans import quality
 
 
 def test_row_checks_find_planted_violations(spark):
@@ -119,3 +120,50 @@ def test_a_condition_filters_the_rows_that_a_check_sees(spark):
     unique = lambda df: checks.check_unique(df, "v")
     assert Check.on("all", rows, unique).violations.count() == 1
     assert Check.on("new", rows, unique, where="kind = 'new'").violations.count() == 0
+
+
+def test_spines_of_every_period(spark):
+    spine = lambda part, start, end: [r[0] for r in tables.date_spine(spark, part, start, end).collect()]
+    day = dt.datetime
+    assert spine("week", day(2026, 1, 5), day(2026, 1, 19)) == [day(2026, 1, 5), day(2026, 1, 12)]
+    assert spine("month", day(2026, 1, 31), day(2026, 3, 31)) == [day(2026, 1, 31), day(2026, 2, 28)]
+    assert spine("quarter", day(2025, 10, 1), day(2026, 4, 2)) == [day(2025, 10, 1), day(2026, 1, 1), day(2026, 4, 1)]
+    assert spine("year", day(2024, 2, 29), day(2026, 1, 1)) == [day(2024, 2, 29), day(2025, 2, 28)]
+    assert spine("minute", day(2026, 1, 1, 23, 58), day(2026, 1, 2, 0, 0, 30))[-1] == day(2026, 1, 2)
+    assert spine("second", day(2026, 1, 1), day(2026, 1, 1, 0, 0, 3)) == [day(2026, 1, 1, 0, 0, s) for s in range(3)]
+    assert spine("hour", day(2026, 1, 2), day(2026, 1, 1)) == spine("month", day(2026, 3, 1), day(2026, 1, 1)) == []
+
+
+def test_pivot_by_comparison_and_of_distinct_values(spark):
+    df = spark.createDataFrame([("a", 1, 7), ("a", 5, 7), ("a", 5, 8), ("b", None, 7), ("b", 9, None)], "g string, x int, y int")
+    reach = tables.pivot_values(df, ["g"], "x", [1, 5], agg="count", then_value=F.col("y"), else_value=None, cmp="<=", distinct=True)
+    assert sorted(map(tuple, reach.collect())) == [("a", 1, 2), ("b", 0, 0)]
+    named = tables.pivot_values(df, ["g"], "g", ["A%"], cmp="ilike", names=["starts_with_a"])
+    assert sorted(map(tuple, named.collect())) == [("a", 3), ("b", 0)]
+
+
+def test_union_with_other_types_and_a_condition(spark):
+    a = spark.createDataFrame([(1, "5"), (2, "6")], "id int, X string")
+    b = spark.createDataFrame([(2, 7), (3, 8)], "id int, x int")
+    un = tables.union_relations({"a": a, "b": b}, column_override={"x": "double", "absent": "int"}, where="id > 1")
+    assert un.schema["x"].dataType.simpleString() == "double"
+    assert sorted(map(tuple, un.collect())) == [(2, 6.0, "a"), (2, 7.0, "b"), (3, 8.0, "b")]
+
+
+def test_values_by_another_order_and_by_default(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 9), (None, 5)], "v string, x int")
+    found = lambda **how: [(r.value, r.n_records) for r in tables.column_values(df, "v", **how).orderBy("value_rank").collect()]
+    assert found(order_by=F.max("x")) == [("b", 1), (None, 1), ("a", 2)]
+    assert found(where="x < 9", default=["z"]) == [("a", 2), (None, 1)]
+    assert found(where="x > 9", default=["z", "y"], max_records=1) == [("z", 0)]
+    assert found(where="x > 9") == []
+
+
+def test_row_checks_of_a_table_are_counted_together(spark):
+    df = spark.createDataFrame([(1, 5.0), (None, -1.0), (None, None)], "k int, v double")
+    suite = [
+        quality.Check.of_rows("k", df, F.col("k").isNull()), quality.Check.of_rows("v", df, F.col("v") < 0, error_after=1, warn_after=0),
+        quality.Check("unique", checks.check_unique(df, "k")), quality.Check.of_rows("none", df.limit(0), F.col("k").isNull()),
+    ]
+    report = quality.failure_counts(suite)
+    assert sorted(map(tuple, report.collect())) == [("k", 2, "fail"), ("none", 0, "pass"), ("unique", 0, "pass"), ("v", 1, "warn")]
