@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabcast.session import bounded_broadcast, written_in_place
 from cabcast.sources import schemas
 from cabcast.sources.store import Warehouse
 from cabcast.sources.trips_load import bind_trip_rows
@@ -104,8 +105,9 @@ def _load_new_files(
     if landed.inputFiles() and _unchanged(wh, name, listing):
         return
     listing = listing.checkpoint()
-    counted = landed.groupBy(F.col(file_column).alias("file_name")).agg(F.count("*").alias("rows_landed"))
-    pending = counted.join(listed, "file_name", "left").select("file_name", "loaded_at", "rows_landed")
+    pieces = landed.select(F.col(file_column).alias("file_name"), F.spark_partition_id().alias("task")).groupBy("file_name", "task").agg(F.count("*").alias("n"))
+    counted = pieces.groupBy("file_name").agg(F.sum("n").alias("rows_landed"), F.count("*").alias("pieces"), F.max("task").alias("last_task"))
+    pending = counted.join(listed, "file_name", "left").select("file_name", "loaded_at", "rows_landed", "pieces", "last_task")
     if wh.exists(f"{name}__loaded_files"):
         last = _last_loads(wh, name).withColumnRenamed("file_name", "known")
         same = (
@@ -115,27 +117,32 @@ def _load_new_files(
         )
         pending = pending.join(last, same, "left_anti")
     # One row a file, fixed before the load so that the ledger records what was loaded.
-    pending = pending.checkpoint()
-    if not pending.isEmpty():
+    pending = bounded_broadcast(pending.checkpoint(), schemas.MAX_BROADCAST_FILES)
+    found = pending.agg(F.count("*").alias("files"), F.sum("pieces").alias("pieces"), F.max("last_task").alias("last_task")).first()
+    if found.files:
         new = landed.join(pending.select(F.col("file_name").alias("_new_file")), F.col(file_column) == F.col("_new_file"), "left_semi")
-        store_rows(wh, name, build(new).select(*[f.name for f in stored.fields]))
+        # Where files lie one after the other, only the tasks' edges cut them.
+        together = found.pieces <= 2 * (found.files + found.last_task + 1)
+        store_rows(wh, name, build(new).select(*[f.name for f in stored.fields]), together)
         record_loaded(wh, name, pending, stored)
     listing.write.mode("overwrite").parquet(wh.path(f"{name}__landing"))
 
 
-def store_rows(wh: Warehouse, name: str, rows: DataFrame) -> None:
+def store_rows(wh: Warehouse, name: str, rows: DataFrame, together: bool = False) -> None:
     """Overwrite the partitions of the files present in ``rows``; others stay.
 
     Rows are gathered by file first, so that few tasks write to a partition;
-    Spark splits large files again.
+    Spark splits large files again. If the rows of a file already lie
+    ``together``, each task writes the ones it has, and none is moved.
     """
-    (
-        rows.hint("rebalance", F.col("source_file"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
-        .parquet(wh.path(name))
-    )
+    with written_in_place(rows.sparkSession):
+        (
+            (rows if together else rows.hint("rebalance", F.col("source_file")))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("source_file")
+            .parquet(wh.path(name))
+        )
 
 
 def record_loaded(wh: Warehouse, name: str, files: DataFrame, stored: T.StructType) -> None:

@@ -41,3 +41,17 @@ def test_a_long_quoted_field_is_split(spark):
     long_name = "n|" * 50_000
     raw_store.load_weather(wh, _lines(spark, a=[_line("1", f'"{long_name}"')]), spark.createDataFrame([], FILES))
     assert raw_store.raw_weather(wh).first().station_name == long_name
+
+
+def test_rows_are_moved_only_if_their_files_are_scattered(spark, monkeypatch):
+    moved = []
+    store = raw_store.store_rows
+    monkeypatch.setattr(raw_store, "store_rows", lambda wh, name, rows, together: moved.append(not together) or store(wh, name, rows, together))
+    names = [f"f{i:02d}" for i in range(40)]
+    rows = [(name, n, "header" if n == 1 else _line(str(n))) for name in names for n in range(1, 12)]
+    for order, expected in ((rows, False), (sorted(rows, key=lambda r: r[1]), True)):
+        wh = Warehouse(spark, new_run_dir(spark, "test-raw"))
+        landed = spark.createDataFrame(spark.sparkContext.parallelize(order, 8), LINES)
+        raw_store.load_weather(wh, landed, spark.createDataFrame([], FILES))
+        assert _stored(wh) == sorted((f, str(n)) for f in names for n in range(2, 12))
+        assert moved.pop() is expected
