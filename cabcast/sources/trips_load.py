@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabcast.session import bounded_broadcast
 from cabcast.sources import schemas
 
 
-
 def _store_value(src: Column, src_type: T.DataType, name: str, target: T.DataType) -> Column:
     """``src`` converted to the raw column type, NULL where it cannot be stored."""
     if isinstance(target, T.LongType):
@@ -103,6 +103,7 @@ def bind_trip_rows(
     src_file = F.col(f"`{file_column}`")
     if files is not None:
         ledger = files.select(F.col("file_name").alias("_ledger_file"), F.col("loaded_at").alias("_ledger_loaded_at"))
+        ledger = bounded_broadcast(ledger, schemas.MAX_BROADCAST_FILES)
         landed = landed.join(ledger, src_file == F.col("_ledger_file"), "left")
         own = F.col("`_load_timestamp`") if "_load_timestamp" in by_lower else F.lit(None)
         load_ts = F.coalesce(F.col("_ledger_loaded_at"), own.cast("timestamp_ntz"))
