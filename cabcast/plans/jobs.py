@@ -561,7 +561,7 @@ def dedupe_trips(spark: SparkSession, base: str) -> DataFrame:
     """One staged trip per trip id: the most recently loaded row."""
     stg = pipeline(spark, base).stg_trips
     order = ["_load_timestamp", *[c for c in trips.STG_TRIP_COLUMNS if c != "_load_timestamp"]]
-    return tables.deduplicate(stg, ["trip_id"], tables.greatest_first(order)).select(*trips.STG_TRIP_COLUMNS)
+    return tables.deduplicate_few(stg, ["trip_id"], tables.greatest_first(order)).select(*trips.STG_TRIP_COLUMNS)
 
 
 # Study period of the hourly coverage report: start included, end excluded.

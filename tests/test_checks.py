@@ -167,3 +167,18 @@ def test_row_checks_of_a_table_are_counted_together(spark):
     ]
     report = quality.failure_counts(suite)
     assert sorted(map(tuple, report.collect())) == [("k", 2, "fail"), ("none", 0, "pass"), ("unique", 0, "pass"), ("v", 1, "warn")]
+
+
+def test_only_rows_with_repeated_keys_are_compared(spark, monkeypatch):
+    rows = [(str(i), i) for i in range(50)] + [("7", 99), (None, 1), (None, 2), ("8", None), ("9", 9)]
+    d = spark.createDataFrame(rows, "k string, v int")
+    compared = []
+    whole = tables.deduplicate
+    monkeypatch.setattr(tables, "deduplicate", lambda df, *how: compared.append(df.count()) or whole(df, *how))
+    order = tables.greatest_first(["v"])
+    kept = tables.deduplicate_few(d, ["k"], order)
+    assert sorted(kept.collect(), key=str) == sorted(whole(d, ["k"], order).collect(), key=str)
+    assert compared == [8]
+    monkeypatch.setattr(tables, "MAX_REPEATED_KEYS", 3)
+    assert tables.deduplicate_few(d, ["k"], order).count() == 51
+    assert compared == [8, len(rows)]
