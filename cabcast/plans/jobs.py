@@ -780,7 +780,9 @@ def station_climate_months(spark: SparkSession, base: str) -> DataFrame:
     folder = new_run_dir(spark, "stations")
     run = f"stations_{folder[-12:]}"
     # A station's schema is named by its id's digest, as ids may hold any sign.
-    readings.withColumn("schema", F.sha1(F.col("station_id").cast("binary"))).write.partitionBy("schema").parquet(folder)
+    # Rows are gathered by station, or each task would write a file for every station.
+    tagged = readings.withColumn("schema", F.sha1(F.col("station_id").cast("binary")))
+    tagged.hint("rebalance", F.col("schema")).write.partitionBy("schema").parquet(folder)
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in readings.schema.fields)
     for station in spark.read.parquet(folder).select("schema").distinct().toLocalIterator():
         schema = f"{run}_{station.schema}"

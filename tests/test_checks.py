@@ -182,3 +182,14 @@ def test_only_rows_with_repeated_keys_are_compared(spark, monkeypatch):
     monkeypatch.setattr(tables, "MAX_REPEATED_KEYS", 3)
     assert tables.deduplicate_few(d, ["k"], order).count() == 51
     assert compared == [8, len(rows)]
+
+
+def test_many_relations_are_united_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_UNITED", 3)
+    named = {f"t{i}": spark.range(i, i + 2).withColumn(f"c{i % 2}", F.lit(i)) for i in range(11)}
+    out = tables.union_relations(named)
+    assert sorted((r.id, r.c0, r.c1, r[3]) for r in out.where("c0 is not null").collect()) == sorted(
+        (n, i, None, f"t{i}") for i in range(0, 11, 2) for n in (i, i + 1)
+    )
+    assert out.count() == 22
+    assert out._jdf.queryExecution().analyzed().collectLeaves().size() <= 3
