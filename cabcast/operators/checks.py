@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcast.functions.time import add_days, add_hours
+from cabcast.operators.tables import split_by_repeats
 
 
 def _col(c) -> Column:
@@ -25,10 +26,15 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNull())
 
 
-def check_unique(df: DataFrame, col: str) -> DataFrame:
-    """Non-NULL values seen more than once, with their counts."""
+def check_unique(df: DataFrame, col: str, few_repeats: bool = False) -> DataFrame:
+    """Non-NULL values seen more than once, with their counts.
+
+    ``few_repeats`` suits large tables with hardly any repeated value: a first
+    pass then picks out the rows to count.
+    """
+    rows = df.where(F.col(col).isNotNull()).select(col)
     return (
-        df.where(F.col(col).isNotNull())
+        (split_by_repeats(rows, [col])[1] if few_repeats else rows)
         .groupBy(col)
         .agg(F.count(F.lit(1)).alias("n_records"))
         .where(F.col("n_records") > 1)

@@ -60,8 +60,8 @@ def trips_suite(stg: DataFrame, fct: DataFrame, dim: DataFrame, daily: DataFrame
     ]
     out = [Check.of_rows(f"not_null:{m}.{c}", df, F.col(c).isNull()) for m, df, c in nn]
     out += [
-        Check("unique:stg_trips.trip_id", checks.check_unique(stg, "trip_id")),
-        Check("unique:fct_trips.trip_id", checks.check_unique(fct, "trip_id")),
+        Check("unique:stg_trips.trip_id", checks.check_unique(stg, "trip_id", few_repeats=True)),
+        Check("unique:fct_trips.trip_id", checks.check_unique(fct, "trip_id", few_repeats=True)),
         Check("unique:dim_pickup_zones.zone_id", checks.check_unique(dim, "zone_id")),
         Check("accepted_values:fct_trips.payment_type", checks.check_accepted_values(fct, "payment_type", PAYMENT_TYPES)),
         Check.of_rows("expression:fct_trips.fare_amount", fct, F.col("fare_amount") < 0),

@@ -193,3 +193,9 @@ def test_many_relations_are_united_in_groups(spark, monkeypatch):
     )
     assert out.count() == 22
     assert out._jdf.queryExecution().analyzed().collectLeaves().size() <= 3
+
+
+def test_repeated_values_are_found_in_a_first_pass(spark):
+    d = spark.createDataFrame([(str(i),) for i in range(50)] + [("7",), ("7",), (None,), (None,)], "k string")
+    assert [tuple(r) for r in checks.check_unique(d, "k", few_repeats=True).collect()] == [("7", 3)]
+    assert checks.check_unique(d.limit(50), "k", few_repeats=True).isEmpty()
