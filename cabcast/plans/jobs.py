@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.functions.numbers import safe_add, safe_divide
-from cabcast.functions.time import add_hours, trunc_month
+from cabcast.functions.time import add_hours, epoch_micros, trunc_month
 from cabcast.functions.urls import url_host, url_parameter, url_path
 from cabcast.operators import checks, tables
 from cabcast.plans import dashboards, derived, projects, quality, refresh, reports, trips, weather
 from cabcast.plans.pipeline import Pipeline
 from cabcast.plans.trips import FCT_TRIP_COLUMNS
-from cabcast.session import new_run_dir, shared_dir
+from cabcast.session import NULL_PARTITION, new_run_dir, partition_values, shared_dir, written_in_place
 from cabcast.sources import incremental, landing, ledger, raw_store, schemas
 from cabcast.sources.store import Warehouse
 
@@ -509,24 +509,24 @@ def fct_trips_incremental(spark: SparkSession, base: str, full_refresh: bool = F
     """Trip fact maintained run by run, one run per load time, in load order.
 
     Each run filters on the stored high-water mark and upserts on ``trip_id``,
-    rewriting only the pickup dates it touches.  A run's batch is the raw rows
-    stamped with that load time, whether or not their file is listed as landed;
-    it is read through partition pruning on the file.  The stored table lives in
+    rewriting only the pickup dates it touches.  A run's batch is the staged rows
+    stamped with that load time, whether or not their file is listed as landed.
+    All batches are first written to folders of their own in one job, so that a
+    run reads its rows and no others.  The stored table lives in
     a fresh folder of this call, so the result starts from an empty fact.  A full
     refresh builds it from all raw rows in one run.
     """
     p = pipeline(spark, base)
-    raw = p.raw_trips
     wh = Warehouse(spark, new_run_dir(spark, "incremental"))
     if full_refresh:
-        return refresh.apply_trip_batch(wh, trips.fct_trips(p.stg_trips), full_refresh=True)
-    loads = raw.groupBy("_load_timestamp").agg(F.collect_set("source_file").alias("files")).orderBy("_load_timestamp")
-    result = None
-    for load in loads.toLocalIterator():
-        at = F.lit(load["_load_timestamp"]).cast("timestamp_ntz")
-        batch = raw.where(F.col("source_file").isin(load.files) & F.col("_load_timestamp").eqNullSafe(at))
-        result = refresh.apply_trip_batch(wh, trips.fct_trips(trips.stg_trips(batch)))
-    return result if result is not None else p.fct_trips.limit(0)
+        return refresh.replace_trip_fact(wh, p.fct_trips)
+    batches = f"{wh.root}/batches"
+    with written_in_place(spark):
+        p.fct_trips.withColumn("load", epoch_micros(F.col("_load_timestamp"))).write.partitionBy("load").parquet(batches)
+    loads = partition_values(spark, batches, "load")
+    for load in sorted(loads, key=lambda v: (v != NULL_PARTITION, v != NULL_PARTITION and int(v))):
+        refresh.apply_trip_batch(wh, spark.read.schema(p.fct_trips.schema).parquet(f"{batches}/load={load}"))
+    return wh.read("fct_trips", p.fct_trips.schema).select(*FCT_TRIP_COLUMNS) if loads else p.fct_trips.limit(0)
 
 
 def late_trip_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -747,7 +747,7 @@ def full_refresh_run(spark: SparkSession, base: str) -> DataFrame:
     wh = Warehouse(spark, new_run_dir(spark, "full-refresh"))
     for name, frame in (("fct_weather_hourly", p.fct_weather_hourly), ("agg_daily_weather", p.agg_daily_weather)):
         wh.write(frame, name)
-    projects.rebuild_from_fact(wh, refresh.apply_trip_batch(wh, _incremental_fact(p), full_refresh=True), p.taxi_zones)
+    projects.rebuild_from_fact(wh, refresh.replace_trip_fact(wh, _incremental_fact(p)), p.taxi_zones)
     return refresh.full_refresh(wh, p.fct_trips, p.taxi_zones)
 
 
